@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Year-first wall-clock time: 4-digit year, 1-2 digit month and day joined by
-# '-' or '/', then optionally a space or 'T' and h:mm or h:mm:ss.
-TXN_TIME_PATTERN = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+# '-' or '/', then optionally a space or 'T' and h:mm or h:mm:ss; outer white
+# space is allowed.
+TXN_TIME_PATTERN = r"^\s*\d{4}[-/]\d{1,2}[-/]\d{1,2}(?:[ T]\d{1,2}:\d{2}(?::\d{2})?)?\s*$"
 
 # Decimal amount text: optional minus, digits, optional point and 1-2 decimals.
 AMOUNT_PATTERN = r"^-?\d+(?:\.\d{1,2})?$"
@@ -27,21 +28,17 @@ def strip_outer_space(col: Column) -> Column:
 def parse_txn_time(col: Column) -> Column:
     """Parse raw time text into ``timestamp_ntz``; NULL when it does not parse.
 
-    A missing time part means midnight.  The date must exist and the time lie in
-    00:00:00-23:59:59, so '2025-02-30' and '24:00' give NULL.
+    Text that has the year-first shape is cut into its runs of digits; three
+    zeros appended to the text stand in for a missing time part (midnight) or
+    missing seconds.  The date must exist and the time lie in 00:00:00-23:59:59,
+    so '2025-02-30' and '24:00' give NULL.  The expression stays small because
+    it is inlined wherever the optimizer pushes a filter on the parsed time.
     """
-    text = strip_outer_space(col)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TXN_TIME_PATTERN, i).try_cast("int")
-
-    hour = F.coalesce(part(4), F.lit(0))
-    minute = F.coalesce(part(5), F.lit(0))
-    second = F.coalesce(part(6), F.lit(0))
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
+    parts = F.regexp_extract_all(F.concat(col, F.lit(" 0 0 0")), F.lit(r"(\d+)"), 1)
+    year, month, day, hour, minute, second = (F.get(parts, i).try_cast("int") for i in range(6))
     return F.when(
-        text.rlike(TXN_TIME_PATTERN) & in_range,
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), hour, minute, second),
+        col.rlike(TXN_TIME_PATTERN) & (second <= 59),
+        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
     )
 
 

@@ -48,22 +48,42 @@ def parse_timestamps(df: DataFrame, column: str = "txn_time") -> DataFrame:
     return df.withColumn(column, parse_txn_time(F.col(column))).where(F.col(column).isNotNull())
 
 
-def _earliest_copy(df: DataFrame) -> DataFrame:
-    """One row per transaction with the ``row_id`` of its earliest-loaded copy."""
-    return df.groupBy(*LEDGER_CONTENT_COLUMNS).agg(
+def _judged(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Raw rows with their parsed time and amount and the exclusion flag, parsed once per row."""
+    return raw.select(
+        *LEDGER_CONTENT_COLUMNS,
+        "row_id",
+        "loaded_at",
+        parse_txn_time(F.col("txn_time")).alias("parsed_time"),
+        parse_amount(F.col("amount")).alias("parsed_amount"),
+        is_excluded_location(F.col("location"), cfg).alias("excluded"),
+    )
+
+
+def _transactions(judged: DataFrame) -> DataFrame:
+    """One row per transaction (group of equal content), keeping its earliest-loaded row_id.
+
+    The parsed values are functions of the grouped text, so carrying them with
+    ``min`` changes nothing; as aggregate outputs they also keep later filters on
+    time or amount from being pushed below the shuffle and re-parsed there.
+    """
+    return judged.groupBy(*LEDGER_CONTENT_COLUMNS).agg(
         F.min(F.struct("loaded_at", "row_id"))["row_id"].alias("txn_id"),
         F.count(F.lit(1)).alias("copies_landed"),
+        F.min("parsed_time").alias("parsed_time"),
+        F.min("parsed_amount").alias("parsed_amount"),
+        F.bool_or("excluded").alias("excluded"),
     )
 
 
-def _typed(df: DataFrame) -> DataFrame:
-    return df.select(
+def _typed(tx: DataFrame) -> DataFrame:
+    return tx.select(
         "account_id",
         "txn_id",
-        parse_txn_time(F.col("txn_time")).alias("txn_time"),
+        F.col("parsed_time").alias("txn_time"),
         "event",
         "location",
-        parse_amount(F.col("amount")).alias("amount"),
+        F.col("parsed_amount").alias("amount"),
     )
 
 
@@ -72,11 +92,12 @@ def clean_ledger(raw: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFram
 
     Columns: account_id, txn_id, txn_time (timestamp_ntz), event, location,
     amount decimal(18,2) (NULL when the text is not a decimal; the row stays).
+    Row-level rules run before the de-duplication shuffle, so dropped rows are
+    never shuffled.
     """
-    usable = raw.where(parse_txn_time(F.col("txn_time")).isNotNull()).where(
-        ~is_excluded_location(F.col("location"), cfg)
-    )
-    return _typed(_earliest_copy(usable))
+    judged = _judged(raw, cfg)
+    usable = judged.where(F.col("parsed_time").isNotNull() & ~F.col("excluded"))
+    return _typed(_transactions(usable))
 
 
 def ledger_transactions(raw: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -85,11 +106,10 @@ def ledger_transactions(raw: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> D
     Adds ``copies_landed`` and ``outcome``: 'bad_time', 'excluded' or 'kept'.
     Both the clean table and the audit can be derived from one such pass.
     """
-    tx = _earliest_copy(raw)
-    parsed = parse_txn_time(F.col("txn_time"))
+    tx = _transactions(_judged(raw, cfg))
     outcome = (
-        F.when(parsed.isNull(), F.lit("bad_time"))
-        .when(is_excluded_location(F.col("location"), cfg), F.lit("excluded"))
+        F.when(F.col("parsed_time").isNull(), F.lit("bad_time"))
+        .when(F.col("excluded"), F.lit("excluded"))
         .otherwise(F.lit("kept"))
     )
     return tx.withColumn("outcome", outcome)
