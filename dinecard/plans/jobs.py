@@ -14,7 +14,7 @@ from dinecard.config import DEFAULT_CONFIG, ReportConfig
 from dinecard.functions.clock import clock_label, clock_minutes, minute_of_day
 from dinecard.operators import cleaning, extremes, fleet, meals, places, spending
 from dinecard.plans.report_base import ReportBase
-from dinecard.sources import tables
+from dinecard.sources import exports, tables
 
 
 def _base(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> ReportBase:
@@ -257,3 +257,38 @@ def meal_attendance_by_campus(spark: SparkSession, tables_dir: str) -> DataFrame
     b = _base(spark, tables_dir)
     return fleet.meal_attendance_by_campus(meals.meal_attendance(b.meals, b.cfg), b.accounts)
 
+
+
+# ---- statement exports -----------------------------------------------------
+
+
+def latest_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.latest_export(tables.read_exports(spark, tables_dir))
+
+
+def decode_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.decode_exports(tables.read_exports(spark, tables_dir))
+
+
+def detect_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.detect_header(exports.decode_exports(tables.read_exports(spark, tables_dir)))
+
+
+def read_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.read_csv_exports(tables.read_exports(spark, tables_dir))
+
+
+def read_xlsx_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.read_xlsx_exports(tables.read_exports(spark, tables_dir))
+
+
+def read_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.read_exports(tables.read_exports(spark, tables_dir))
+
+
+def export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.export_rejects(tables.read_exports(spark, tables_dir))
+
+
+def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.ingest_exports(tables.read_exports(spark, tables_dir))
