@@ -48,7 +48,7 @@ def parse_timestamps(df: DataFrame, column: str = "txn_time") -> DataFrame:
     return df.withColumn(column, parse_txn_time(F.col(column))).where(F.col(column).isNotNull())
 
 
-def _judged(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
+def judge_rows(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Raw rows with their parsed time and amount and the exclusion flag, parsed once per row."""
     return raw.select(
         *LEDGER_CONTENT_COLUMNS,
@@ -60,7 +60,7 @@ def _judged(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
     )
 
 
-def _transactions(judged: DataFrame) -> DataFrame:
+def merge_copies(judged: DataFrame) -> DataFrame:
     """One row per transaction (group of equal content), keeping its earliest-loaded row_id.
 
     The parsed values are functions of the grouped text, so carrying them with
@@ -70,13 +70,14 @@ def _transactions(judged: DataFrame) -> DataFrame:
     return judged.groupBy(*LEDGER_CONTENT_COLUMNS).agg(
         F.min(F.struct("loaded_at", "row_id"))["row_id"].alias("txn_id"),
         F.count(F.lit(1)).alias("copies_landed"),
+        F.min("loaded_at").alias("first_loaded"),
         F.min("parsed_time").alias("parsed_time"),
         F.min("parsed_amount").alias("parsed_amount"),
         F.bool_or("excluded").alias("excluded"),
     )
 
 
-def _typed(tx: DataFrame) -> DataFrame:
+def typed_transactions(tx: DataFrame) -> DataFrame:
     return tx.select(
         "account_id",
         "txn_id",
@@ -95,18 +96,18 @@ def clean_ledger(raw: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFram
     Row-level rules run before the de-duplication shuffle, so dropped rows are
     never shuffled.
     """
-    judged = _judged(raw, cfg)
+    judged = judge_rows(raw, cfg)
     usable = judged.where(F.col("parsed_time").isNotNull() & ~F.col("excluded"))
-    return _typed(_transactions(usable))
+    return typed_transactions(merge_copies(usable))
 
 
-def ledger_transactions(raw: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def ledgermerge_copies(raw: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every distinct transaction with its cleaning outcome, before any row is dropped.
 
     Adds ``copies_landed`` and ``outcome``: 'bad_time', 'excluded' or 'kept'.
     Both the clean table and the audit can be derived from one such pass.
     """
-    tx = _transactions(_judged(raw, cfg))
+    tx = merge_copies(judge_rows(raw, cfg))
     outcome = (
         F.when(F.col("parsed_time").isNull(), F.lit("bad_time"))
         .when(F.col("excluded"), F.lit("excluded"))
@@ -115,9 +116,9 @@ def ledger_transactions(raw: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> D
     return tx.withColumn("outcome", outcome)
 
 
-def clean_from_transactions(tx: DataFrame) -> DataFrame:
+def clean_frommerge_copies(tx: DataFrame) -> DataFrame:
     """The clean table from :func:`ledger_transactions`."""
-    return _typed(tx.where(F.col("outcome") == "kept"))
+    return typed_transactions(tx.where(F.col("outcome") == "kept"))
 
 
 def cleaning_audit(tx: DataFrame) -> DataFrame:
