@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dinecard.config import DEFAULT_CONFIG, ReportConfig
 from dinecard.functions.clock import clock_label, clock_minutes, minute_of_day
 from dinecard.operators import cleaning, extremes, fleet, meals, places, spending
+from dinecard.plans import report
 from dinecard.plans.report_base import ReportBase
 from dinecard.sources import exports, tables
 
@@ -292,3 +293,18 @@ def export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.ingest_exports(tables.read_exports(spark, tables_dir))
+
+
+# ---- whole report ----------------------------------------------------------
+
+
+def annual_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.annual_report(_base(spark, tables_dir))
+
+
+def display_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.display_columns(_base(spark, tables_dir))
+
+
+def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.write_report_job(spark, tables_dir)
