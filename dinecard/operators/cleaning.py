@@ -5,10 +5,11 @@ Landed rows can arrive more than once (same content, new ``row_id`` and
 column, NULL equal to NULL; it keeps the ``row_id`` of its earliest-loaded copy.
 
 Row-level rules (time parsing, excluded places) depend on content only, so they
-run before the de-duplication shuffle and shrink it.  The shuffle is keyed on all
-content columns, which spreads even a very busy account or place evenly; the
-``min`` aggregate is computed map-side first, so a row copied many times costs
-one row per map task in the exchange.
+are evaluated once per raw row before the de-duplication shuffle and carried
+through it as aggregates; rows they reject are dropped right after it.  The
+shuffle is keyed on all content columns, which spreads even a very busy account
+or place evenly; the aggregates combine map-side first, so a row copied many
+times costs one row per map task in the exchange.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinecard.config import DEFAULT_CONFIG, ReportConfig
-from dinecard.functions.parsing import parse_amount, parse_txn_time
+from dinecard.functions.parsing import parse_amount, with_parsed_time
 from dinecard.sources.tables import LEDGER_CONTENT_COLUMNS
 
 CLEAN_COLUMNS = ["account_id", "txn_id", "txn_time", "event", "location", "amount"]
@@ -45,16 +46,43 @@ def exclude_locations(df: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> Data
 
 def parse_timestamps(df: DataFrame, column: str = "txn_time") -> DataFrame:
     """Parse the raw time text row by row and drop rows whose time does not parse."""
-    return df.withColumn(column, parse_txn_time(F.col(column))).where(F.col(column).isNotNull())
+    return with_parsed_time(df, column, column).where(F.col(column).isNotNull())
+
+
+# The earliest-loaded copy of a transaction, ties to the smaller row_id, is found
+# with one decimal key: wall-clock microseconds of loaded_at, then the row_id
+# shifted to be non-negative.  A minimum over a number aggregates by hashing
+# with partial results per map task, where a minimum over a struct would sort.
+_ROW_SPAN = "100000000000000000000"  # 10^20, more than any shifted row_id
+_ROW_SHIFT = "9223372036854775808"  # 2^63
+_DAY_MICROS = 86_400_000_000
+
+
+def wall_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, with no time zone involved."""
+    day = F.unix_date(F.to_date(ts)).cast("decimal(38,0)") * F.lit(_DAY_MICROS)
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * F.lit(1_000_000)
+    seconds = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    return (day + clock + seconds).cast("decimal(38,0)")
+
+
+def _load_order(loaded_at: Column, row_id: Column) -> Column:
+    shifted = row_id.cast("decimal(38,0)") + F.lit(_ROW_SHIFT).cast("decimal(38,0)")
+    return (wall_micros(loaded_at) * F.lit(_ROW_SPAN).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
+
+
+def _row_id_of(order: Column) -> Column:
+    return (F.pmod(order, F.lit(_ROW_SPAN).cast("decimal(38,0)")) - F.lit(_ROW_SHIFT).cast("decimal(38,0)")).cast("long")
 
 
 def judge_rows(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Raw rows with their parsed time and amount and the exclusion flag, parsed once per row."""
-    return raw.select(
+    parsed = with_parsed_time(raw, "txn_time", "parsed_time")
+    return parsed.select(
         *LEDGER_CONTENT_COLUMNS,
-        "row_id",
         "loaded_at",
-        parse_txn_time(F.col("txn_time")).alias("parsed_time"),
+        _load_order(F.col("loaded_at"), F.col("row_id")).alias("load_order"),
+        "parsed_time",
         parse_amount(F.col("amount")).alias("parsed_amount"),
         is_excluded_location(F.col("location"), cfg).alias("excluded"),
     )
@@ -66,9 +94,12 @@ def merge_copies(judged: DataFrame) -> DataFrame:
     The parsed values are functions of the grouped text, so carrying them with
     ``min`` changes nothing; as aggregate outputs they also keep later filters on
     time or amount from being pushed below the shuffle and re-parsed there.
+    Every aggregate has a fixed-width buffer, so the shuffle is a hash
+    aggregation with map-side partial results: a transaction landed many times
+    costs one row per map task in the exchange.
     """
     return judged.groupBy(*LEDGER_CONTENT_COLUMNS).agg(
-        F.min(F.struct("loaded_at", "row_id"))["row_id"].alias("txn_id"),
+        _row_id_of(F.min("load_order")).alias("txn_id"),
         F.count(F.lit(1)).alias("copies_landed"),
         F.min("loaded_at").alias("first_loaded"),
         F.min("parsed_time").alias("parsed_time"),
@@ -93,12 +124,10 @@ def clean_ledger(raw: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFram
 
     Columns: account_id, txn_id, txn_time (timestamp_ntz), event, location,
     amount decimal(18,2) (NULL when the text is not a decimal; the row stays).
-    Row-level rules run before the de-duplication shuffle, so dropped rows are
-    never shuffled.
+    Rows are judged once, before the de-duplication shuffle.
     """
-    judged = judge_rows(raw, cfg)
-    usable = judged.where(F.col("parsed_time").isNotNull() & ~F.col("excluded"))
-    return typed_transactions(merge_copies(usable))
+    tx = merge_copies(judge_rows(raw, cfg))
+    return typed_transactions(tx.where(F.col("parsed_time").isNotNull() & ~F.col("excluded")))
 
 
 def ledger_transactions(raw: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
