@@ -1,9 +1,10 @@
 """The whole yearly report: every result for every account, as one long table or as saved tables.
 
 ``annual_report`` cleans the ledger once and stacks the twelve report sections
-into one table of display strings (``section, item, metric, value``).  All
-sections derive from the same clean plan, so Spark reuses its de-duplication
-exchange across them instead of cleaning twelve times.
+into one table of display strings (``section, item, metric, value``).  The
+sections push different filters into the cleaning plan, so Spark could not share
+one de-duplication shuffle between them; the year's clean rows are therefore
+stored once under the shared checkpoint folder and every section reads them.
 
 ``write_report`` saves each result as its own Parquet table under a fixed name,
 replacing the previous run's table of that name.  It first writes the clean
@@ -78,8 +79,12 @@ def report_sections(base: ReportBase) -> list[DataFrame]:
 
 
 def annual_report(base: ReportBase) -> DataFrame:
-    """Every account's whole yearly report as one long table of labelled display strings."""
-    sections = report_sections(base)
+    """Every account's whole yearly report as one long table of labelled display strings.
+
+    The year's clean rows are computed once and stored (see
+    :meth:`ReportBase.with_stored_year`); the sections then read that copy.
+    """
+    sections = report_sections(base.with_stored_year())
     out = sections[0]
     for s in sections[1:]:
         out = out.unionByName(s)

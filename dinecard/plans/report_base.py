@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinecard.config import DEFAULT_CONFIG, ReportConfig
 from dinecard.operators import cleaning, extremes, meals, places
+from dinecard.session import stored
 from dinecard.sources import tables
 
 
@@ -21,12 +22,28 @@ class ReportBase:
     """Shared stages of the yearly report over one folder of landed tables."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
-                 clean: DataFrame | None = None):
+                 clean: DataFrame | None = None, year_rows: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.cfg = cfg
         if clean is not None:
             self.__dict__["clean"] = clean
+        if year_rows is not None:
+            self.__dict__["year_rows"] = year_rows
+
+    def with_stored_year(self) -> "ReportBase":
+        """A base whose year rows are cleaned once and kept under the shared checkpoint folder.
+
+        Every report section starts from the year's clean rows; reading a stored
+        copy replaces one scan and de-duplication shuffle of the raw ledger per
+        section with a single one.  The meal and visit tables, each read by
+        several sections, are stored the same way.
+        """
+        base = ReportBase(self.spark, self.tables_dir, self.cfg, year_rows=stored(self.year_rows))
+        # Meals and visits each feed several sections; store them as well.
+        base.__dict__["meals"] = stored(base.meals)
+        base.__dict__["visits"] = stored(base.visits)
+        return base
 
     @cached_property
     def raw(self) -> DataFrame:

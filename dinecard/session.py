@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "dinecard", shuffle_partitions: int | None = None) -> SparkSession:
@@ -45,10 +45,22 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         root = tempfile.mkdtemp(prefix="dinecard-")
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared checkpoint folder, its lineage cut.
+
+    Later plans read the saved copy, so several results built from one expensive
+    stage do not each recompute it, and a lost executor costs a re-read of the
+    copy rather than a re-run of the stage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/dinecard/{name}/{uuid.uuid4().hex}"
