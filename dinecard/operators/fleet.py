@@ -8,10 +8,10 @@ broadcast only when the measured size of a side allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinecard.operators.shaping import ACCOUNT, sum0
+from dinecard.operators.shaping import ACCOUNT, global_rank, sum0
 
 GRAND_TOTAL_TYPE = "decimal(38,2)"
 
@@ -36,8 +36,8 @@ def unmatched_accounts(raw: DataFrame, accounts: DataFrame) -> DataFrame:
 def location_spending_all(spend: DataFrame) -> DataFrame:
     """The year's spending per place over all accounts, largest first.
 
-    The ranking window runs over one row per distinct place, a set bounded by
-    the card terminals, not by the ledger.
+    The rank is numbered over the whole table without gathering it in one task
+    (see :func:`dinecard.operators.shaping.global_rank`).
     """
     per_place = (
         spend.where(F.col("location").isNotNull())
@@ -48,8 +48,7 @@ def location_spending_all(spend: DataFrame) -> DataFrame:
             F.count_distinct(ACCOUNT).alias("accounts"),
         )
     )
-    w = Window.orderBy(F.desc("total_amount"), F.asc("location"))
-    return per_place.withColumn("rank", F.row_number().over(w))
+    return global_rank(per_place, [F.desc("total_amount"), F.asc("location")])
 
 
 def location_meal_load(visit_rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Shaping helpers: ranking within an account and fixed-domain rows without joins."""
+"""Shaping helpers: ranking within an account or over a whole table, and fixed-domain rows without joins."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinecard.session import stored
+
 ACCOUNT = "account_id"
 
 
@@ -26,6 +28,38 @@ def rank_by_measure(df: DataFrame, measure: str, key: str = "location", by: Sequ
     return df.withColumn("rank", F.row_number().over(w))
 
 
+# monotonically_increasing_id() puts the partition index above this many low bits
+# and the row's position within its partition below them.
+_POSITION_BITS = 33
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Add ``name``, the row number 1..n over the whole frame in ``order``.
+
+    ``order`` must be a total order (end it with a unique key).  A window with
+    no partition key would move every row into one task; instead the rows are
+    range-partitioned and sorted on ``order``, numbered within their partition,
+    and stored once under the checkpoint folder so that a retried task sees the
+    same numbers.  Each partition's offset is the count of rows in the
+    partitions before it: one count per partition, a list bounded by the
+    partition count, not by the data.
+    """
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    keyed = stored(ordered.withColumn("__row_key", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("__row_key"), _POSITION_BITS)
+    keyed = keyed.withColumn("__part", part)
+    sizes = sorted((r[0], r[1]) for r in keyed.groupBy("__part").count().collect())
+    offsets, seen = [], 0
+    for p, n in sizes:
+        offsets += [F.lit(p), F.lit(seen)]
+        seen += n
+    if not offsets:
+        return keyed.drop("__row_key", "__part").withColumn(name, F.lit(None).cast("int"))
+    position = F.col("__row_key") - F.shiftleft(F.col("__part"), _POSITION_BITS)
+    offset = F.element_at(F.create_map(*offsets), F.col("__part"))
+    return keyed.withColumn(name, (offset + position + 1).cast("int")).drop("__row_key", "__part")
+
+
 def per_member(
     df: DataFrame,
     by: Sequence[str],
