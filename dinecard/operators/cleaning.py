@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dinecard.config import DEFAULT_CONFIG, ReportConfig
 from dinecard.functions.parsing import parse_amount, with_parsed_time
+from dinecard.operators.shaping import spread_input
 from dinecard.sources.tables import LEDGER_CONTENT_COLUMNS
 
 CLEAN_COLUMNS = ["account_id", "txn_id", "txn_time", "event", "location", "amount"]
@@ -75,25 +76,9 @@ def _row_id_of(order: Column) -> Column:
     return (F.pmod(order, F.lit(_ROW_SPAN).cast("decimal(38,0)")) - F.lit(_ROW_SHIFT).cast("decimal(38,0)")).cast("long")
 
 
-def spread_input(raw: DataFrame) -> DataFrame:
-    """Spread raw rows over the session's cores when the scan yields fewer splits than cores.
-
-    Parsing is the costly per-row step of cleaning.  A ledger landed as many
-    files is read in many splits and parsed in parallel as it is; a small or
-    unsplittable input (one Parquet row group, say) would be parsed by one
-    task.  Only then are the rows hashed on ``row_id`` (unique, so the spread is
-    even and a retried task gets the same rows) over as many partitions as the
-    session has cores.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= cores:
-        return raw
-    return raw.repartition(cores, "row_id")
-
-
 def judge_rows(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Raw rows with their parsed time and amount and the exclusion flag, parsed once per row."""
-    parsed = with_parsed_time(spread_input(raw), "txn_time", "parsed_time")
+    parsed = with_parsed_time(spread_input(raw, "row_id"), "txn_time", "parsed_time")
     return parsed.select(
         *LEDGER_CONTENT_COLUMNS,
         "loaded_at",
