@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from dinecard.plans import jobs, reference_sql
+from dinecard.plans import jobs, sql_statements
 
-NAMES = sorted(reference_sql.QUERIES)
+NAMES = sorted(sql_statements.QUERIES)
 
 
 @pytest.fixture(scope="module")
@@ -23,10 +23,10 @@ def duck_small(data_dir):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql_on_odd_tables(spark, data_dir, duck_odd, name):
     df = getattr(jobs, name)(spark, f"{data_dir}/odd")
-    assert oracle.diff(df, duck_odd, reference_sql.QUERIES[name]) is None
+    assert oracle.diff(df, duck_odd, sql_statements.QUERIES[name]) is None
 
 
 @pytest.mark.parametrize("name", ["clean_ledger", "location_shares", "meal_time_profile", "yearly_extremes", "meal_location_mix", "cleaning_audit"])
 def test_matches_sql_at_small_scale(spark, data_dir, duck_small, name):
     df = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
-    assert oracle.diff(df, duck_small, reference_sql.QUERIES[name]) is None
+    assert oracle.diff(df, duck_small, sql_statements.QUERIES[name]) is None
