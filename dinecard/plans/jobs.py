@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from dinecard.config import DEFAULT_CONFIG, ReportConfig
 from dinecard.functions.clock import clock_label, clock_minutes, minute_of_day
 from dinecard.operators import cleaning, extremes, fleet, meals, places, spending
-from dinecard.plans import report
+from dinecard.plans import ingest, report
 from dinecard.plans.report_base import ReportBase
+from dinecard.session import run_folder
 from dinecard.sources import exports, tables
 
 
@@ -26,8 +27,13 @@ def _base(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONF
 
 
 def clean_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, de-duplicated transactions of every year and event."""
-    return _base(spark, tables_dir).clean
+    """Typed, de-duplicated transactions of every year and event, written as a table.
+
+    The clean table and its audit are written to a new folder under the shared
+    checkpoint folder (see :func:`dinecard.plans.ingest.write_cleaning`); the
+    clean table is returned as read back.
+    """
+    return ingest.write_cleaning(spark, tables_dir, run_folder(spark, "cleaning"))["clean"]
 
 
 def exclude_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,9 +60,11 @@ def filter_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per account: raw rows, merged copies, and transactions dropped or kept, by reason."""
-    tx = cleaning.ledger_transactions(tables.read_ledger(spark, tables_dir))
-    return cleaning.cleaning_audit(tx)
+    """Per account: raw rows, merged copies, and transactions dropped or kept, by reason.
+
+    Written next to the clean table it accounts for, by the same pass.
+    """
+    return ingest.write_cleaning(spark, tables_dir, run_folder(spark, "cleaning"))["audit"]
 
 
 # ---- columns ---------------------------------------------------------------
@@ -288,11 +296,13 @@ def read_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exports.export_rejects(tables.read_exports(spark, tables_dir))
+    """Every export file that yields no records, written next to the export transactions."""
+    return ingest.write_export_ingest(spark, tables_dir, run_folder(spark, "exports"))["rejects"]
 
 
 def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exports.ingest_exports(tables.read_exports(spark, tables_dir))
+    """The transaction table of each account's chosen export, written with the rejects table."""
+    return ingest.write_export_ingest(spark, tables_dir, run_folder(spark, "exports"))["transactions"]
 
 
 # ---- whole report ----------------------------------------------------------
