@@ -47,6 +47,16 @@ def parse_txn_time(col: Column) -> Column:
     return _time_from_parts(_time_parts(col), col.rlike(TXN_TIME_PATTERN))
 
 
+def time_digit_runs(col: Column) -> Column:
+    """The runs of digits of time text, for :func:`time_from_digit_runs`."""
+    return _time_parts(col)
+
+
+def time_from_digit_runs(runs: Column, col: Column) -> Column:
+    """Parsed wall-clock time from the digit runs of ``col`` (see :func:`parse_txn_time`)."""
+    return _time_from_parts(runs, col.rlike(TXN_TIME_PATTERN))
+
+
 def with_parsed_time(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add ``target``, the parsed wall-clock time of text column ``source``.
 

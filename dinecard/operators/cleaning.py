@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinecard.config import DEFAULT_CONFIG, ReportConfig
-from dinecard.functions.parsing import parse_amount, with_parsed_time
+from dinecard.functions.parsing import parse_amount, time_digit_runs, time_from_digit_runs, with_parsed_time
 from dinecard.operators.shaping import spread_input
 from dinecard.sources.tables import LEDGER_CONTENT_COLUMNS
 
@@ -78,12 +78,16 @@ def _row_id_of(order: Column) -> Column:
 
 def judge_rows(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Raw rows with their parsed time and amount and the exclusion flag, parsed once per row."""
-    parsed = with_parsed_time(spread_input(raw, "row_id"), "txn_time", "parsed_time")
-    return parsed.select(
+    # The digit runs of the time text sit in a projection of their own, so each
+    # row's text is cut once although the parsed time reads the runs six times.
+    cut = spread_input(raw, "row_id").select(
+        *LEDGER_CONTENT_COLUMNS, "row_id", "loaded_at", time_digit_runs(F.col("txn_time")).alias("__runs")
+    )
+    return cut.select(
         *LEDGER_CONTENT_COLUMNS,
         "loaded_at",
         _load_order(F.col("loaded_at"), F.col("row_id")).alias("load_order"),
-        "parsed_time",
+        time_from_digit_runs(F.col("__runs"), F.col("txn_time")).alias("parsed_time"),
         parse_amount(F.col("amount")).alias("parsed_amount"),
         is_excluded_location(F.col("location"), cfg).alias("excluded"),
     )
@@ -184,5 +188,9 @@ def is_spending(event: Column, cfg: ReportConfig = DEFAULT_CONFIG) -> Column:
 
 
 def filter_spending(df: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Purchases only: top-ups, transfers, refunds and other events are dropped, not netted."""
-    return df.where(is_spending(F.col("event"), cfg))
+    """Purchases only: top-ups, transfers, refunds and other events are dropped, not netted.
+
+    A plain ``isin`` (NULL events drop out of a filter anyway) is pushed into the
+    Parquet reader as an ``In`` filter.
+    """
+    return df.where(F.col("event").isin(*cfg.spending_events))

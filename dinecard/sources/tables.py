@@ -21,22 +21,37 @@ LEDGER_CONTENT_COLUMNS = [
 LEDGER_COLUMNS = ["row_id", *LEDGER_CONTENT_COLUMNS, "loaded_at"]
 
 
+# Landed schemas, given to the reader so that no job infers them from file footers
+# and a file that drifts from them fails loudly instead of changing a report.
+LEDGER_SCHEMA = (
+    "row_id bigint, account_id bigint, serial_no string, txn_time string, event string, "
+    "location string, amount string, balance string, terminal_no string, loaded_at timestamp_ntz"
+)
+ACCOUNTS_SCHEMA = (
+    "account_id bigint, card_no string, holder_type string, campus string, opened_on date, "
+    "closed_on date, status string"
+)
+EXPORTS_SCHEMA = (
+    "export_id bigint, account_id bigint, path string, modified_at timestamp_ntz, size_bytes bigint, content binary"
+)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw consolidated ledger, every column as landed."""
-    return spark.read.parquet(table_path(tables_dir, "card_ledger")).select(*LEDGER_COLUMNS)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(table_path(tables_dir, "card_ledger")).select(*LEDGER_COLUMNS)
 
 
 def read_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The card account table."""
-    return spark.read.parquet(table_path(tables_dir, "card_accounts"))
+    return spark.read.schema(ACCOUNTS_SCHEMA).parquet(table_path(tables_dir, "card_accounts"))
 
 
 def read_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listing of statement files found in the landing area, with their bytes."""
-    return spark.read.parquet(table_path(tables_dir, "card_exports")).select(
+    return spark.read.schema(EXPORTS_SCHEMA).parquet(table_path(tables_dir, "card_exports")).select(
         "export_id", "account_id", "path", "modified_at", "size_bytes", "content"
     )

@@ -34,12 +34,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dinecard.config import DEFAULT_CONFIG, ReportConfig
 from dinecard.operators import cleaning, meals, spending
 from dinecard.operators.shaping import ACCOUNT, rank_by_measure, sum0
-from dinecard.sources.tables import LEDGER_CONTENT_COLUMNS
+from dinecard.sources.tables import LEDGER_CONTENT_COLUMNS, LEDGER_SCHEMA
 
-LEDGER_SCHEMA = (
-    "row_id bigint, account_id bigint, serial_no string, txn_time string, event string, "
-    "location string, amount string, balance string, terminal_no string, loaded_at timestamp_ntz"
-)
 
 
 def content_digest() -> F.Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from dinecard.streaming.ledger_stream import LEDGER_SCHEMA
+from dinecard.sources.tables import LEDGER_SCHEMA
 
 BUY = "持卡人消费"  # card-holder purchase
 CODE_BUY = "离线码在线消费"  # offline-code purchase
