@@ -296,8 +296,8 @@ def read_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every export file that yields no records, written next to the export transactions."""
-    return ingest.write_export_ingest(spark, tables_dir, run_folder(spark, "exports"))["rejects"]
+    """Every export file that yields no records, written as the rejects table."""
+    return ingest.write_export_rejects(spark, tables_dir, run_folder(spark, "exports"))
 
 
 def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
