@@ -110,32 +110,61 @@ def _per_meal_period(meal_rows: DataFrame, measures: dict, cfg: ReportConfig) ->
     return per_member(meal_rows, [ACCOUNT], "meal", cfg.meal_names, measures, order_name="meal_order")
 
 
-def meal_totals(meal_rows: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Spending per meal period, four rows per account with a swipe, zero-filled."""
+def meal_period_stats(meal_rows: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every per-period measure of the meal reports, in one aggregation of the meal table.
+
+    Four rows per account with a meal, one per period: total_amount (zero
+    without meals), meal_count, the first start and last end as seconds of the
+    day and the mean start (NULL without meals), and the account's first and
+    last meal date.  The period reports below are projections of this table,
+    so a report that needs several of them shuffles the meals once.  Starts and
+    ends are whole seconds, so the minimum, maximum and the sum behind the mean
+    are exact whatever the order of the rows.
+    """
+    start = clock_seconds(F.col("first_time"))
+    end = clock_seconds(F.col("last_time"))
     return _per_meal_period(
         meal_rows,
-        {"total_amount": lambda c: sum0(F.when(c, F.col("total_amount"))).cast(TOTAL_TYPE)},
+        {
+            "total_amount": lambda c: sum0(F.when(c, F.col("total_amount"))).cast(TOTAL_TYPE),
+            "meal_count": lambda c: F.count_if(c),
+            "first_second": lambda c: F.min(F.when(c, start)),
+            "last_second": lambda c: F.max(F.when(c, end)),
+            "avg_first_second": lambda c: F.avg(F.when(c, start)),
+            "first_date": lambda c: F.min("meal_date"),
+            "last_date": lambda c: F.max("meal_date"),
+        },
         cfg,
     )
 
 
+def meal_totals(meal_rows: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Spending per meal period, four rows per account with a swipe, zero-filled."""
+    return meal_totals_of(meal_period_stats(meal_rows, cfg))
+
+
+def meal_totals_of(stats: DataFrame) -> DataFrame:
+    return stats.select(ACCOUNT, "meal", "meal_order", "total_amount")
+
+
 def meal_counts(meal_rows: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Meals (not swipes) per period, four rows per account with a swipe, zero-filled."""
-    return _per_meal_period(meal_rows, {"meal_count": lambda c: F.count_if(c)}, cfg)
+    return meal_counts_of(meal_period_stats(meal_rows, cfg))
+
+
+def meal_counts_of(stats: DataFrame) -> DataFrame:
+    return stats.select(ACCOUNT, "meal", "meal_order", "meal_count")
 
 
 def meal_avg(meal_rows: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cost per meal by period: period total / meal count, or 0 without meals."""
-    out = _per_meal_period(
-        meal_rows,
-        {
-            "total": lambda c: sum0(F.when(c, F.col("total_amount"))),
-            "n": lambda c: F.count_if(c),
-        },
-        cfg,
-    )
-    avg = F.when(F.col("n") > 0, F.col("total").cast("double") / F.col("n")).otherwise(F.lit(0.0))
-    return out.select(ACCOUNT, "meal", "meal_order", avg.alias("avg_amount"))
+    return meal_avg_of(meal_period_stats(meal_rows, cfg))
+
+
+def meal_avg_of(stats: DataFrame) -> DataFrame:
+    n = F.col("meal_count")
+    avg = F.when(n > 0, F.col("total_amount").cast("double") / n).otherwise(F.lit(0.0))
+    return stats.select(ACCOUNT, "meal", "meal_order", avg.alias("avg_amount"))
 
 
 def _seconds_to_minutes(c: Column) -> Column:
@@ -146,30 +175,24 @@ def meal_time_profile(meal_rows: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG)
     """Per period: earliest start, latest end and mean start, as clock minutes and labels.
 
     Four rows per account with a swipe; a period without meals has NULLs, not 0.
-    Starts and ends are whole seconds of the day, so the minimum, maximum and the
-    sum behind the mean are exact whatever the order of the rows.
     """
-    start = clock_seconds(F.col("first_time"))
-    end = clock_seconds(F.col("last_time"))
-    out = _per_meal_period(
-        meal_rows,
-        {
-            "first_minute": lambda c: _seconds_to_minutes(F.min(F.when(c, start))),
-            "last_minute": lambda c: _seconds_to_minutes(F.max(F.when(c, end))),
-            "avg_first_minute": lambda c: _seconds_to_minutes(F.avg(F.when(c, start))),
-        },
-        cfg,
-    )
-    return out.select(
+    return meal_time_profile_of(meal_period_stats(meal_rows, cfg))
+
+
+def meal_time_profile_of(stats: DataFrame) -> DataFrame:
+    first = _seconds_to_minutes(F.col("first_second"))
+    last = _seconds_to_minutes(F.col("last_second"))
+    avg_first = _seconds_to_minutes(F.col("avg_first_second"))
+    return stats.select(
         ACCOUNT,
         "meal",
         "meal_order",
-        "first_minute",
-        "last_minute",
-        "avg_first_minute",
-        clock_label(F.col("first_minute")).alias("first_label"),
-        clock_label(F.col("last_minute")).alias("last_label"),
-        clock_label(F.col("avg_first_minute")).alias("avg_first_label"),
+        first.alias("first_minute"),
+        last.alias("last_minute"),
+        avg_first.alias("avg_first_minute"),
+        clock_label(first).alias("first_label"),
+        clock_label(last).alias("last_label"),
+        clock_label(avg_first).alias("avg_first_label"),
     )
 
 
@@ -187,17 +210,12 @@ def meal_attendance(meal_rows: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) ->
 
     All four periods share the denominator, which counts idle days too.
     """
-    out = _per_meal_period(
-        meal_rows,
-        {
-            "meal_count": lambda c: F.count_if(c),
-            "first_date": lambda c: F.min("meal_date"),
-            "last_date": lambda c: F.max("meal_date"),
-        },
-        cfg,
-    )
+    return meal_attendance_of(meal_period_stats(meal_rows, cfg))
+
+
+def meal_attendance_of(stats: DataFrame) -> DataFrame:
     span = F.datediff("last_date", "first_date") + 1
-    return out.select(
+    return stats.select(
         ACCOUNT,
         "meal",
         "meal_order",

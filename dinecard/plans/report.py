@@ -45,7 +45,7 @@ def report_sections(base: ReportBase) -> list[DataFrame]:
     cfg = base.cfg
     totals = spending.location_totals(base.spend)
     shares = spending.location_shares(totals, cfg)
-    m = base.meals
+    stats = base.period_stats
     c = F.col
     return [
         _long(totals, 1, "location_totals", c("location"), c("rank"), {"total_amount": amount_text(c("total_amount"))}),
@@ -59,18 +59,18 @@ def report_sections(base: ReportBase) -> list[DataFrame]:
               {"total_amount": amount_text(c("total_amount"))}),
         _long(spending.monthly_daily_avg(spending.daily_totals(base.spend)), 4, "monthly_daily_avg", c("year_month"),
               F.lit(0), {"active_days": count_text(c("active_days")), "avg_daily_amount": amount_text(c("avg_daily_amount"))}),
-        _long(meals.meal_totals(m, cfg), 5, "meal_totals", c("meal"), c("meal_order"),
+        _long(meals.meal_totals_of(stats), 5, "meal_totals", c("meal"), c("meal_order"),
               {"total_amount": amount_text(c("total_amount"))}),
-        _long(meals.meal_counts(m, cfg), 6, "meal_counts", c("meal"), c("meal_order"),
+        _long(meals.meal_counts_of(stats), 6, "meal_counts", c("meal"), c("meal_order"),
               {"meal_count": count_text(c("meal_count"))}),
-        _long(meals.meal_avg(m, cfg), 7, "meal_avg", c("meal"), c("meal_order"), {"avg_amount": amount_text(c("avg_amount"))}),
+        _long(meals.meal_avg_of(stats), 7, "meal_avg", c("meal"), c("meal_order"), {"avg_amount": amount_text(c("avg_amount"))}),
         _long(places.location_avg_per_meal(base.visits), 8, "location_avg_per_meal", c("location"), c("rank"),
               {"visit_count": count_text(c("visit_count")), "avg_amount": amount_text(c("avg_amount"))}),
         _long(extremes.yearly_extremes(base.records), 9, "yearly_extremes", c("item"), c("item_order"),
               {"location": c("location"), "amount": c("amount"), "time": c("time")}),
-        _long(meals.meal_time_profile(m, cfg), 10, "meal_time_profile", c("meal"), c("meal_order"),
+        _long(meals.meal_time_profile_of(stats), 10, "meal_time_profile", c("meal"), c("meal_order"),
               {"first": c("first_label"), "last": c("last_label"), "avg_first": c("avg_first_label")}),
-        _long(meals.meal_attendance(m, cfg), 11, "meal_attendance", c("meal"), c("meal_order"),
+        _long(meals.meal_attendance_of(stats), 11, "meal_attendance", c("meal"), c("meal_order"),
               {"meal_count": count_text(c("meal_count")), "attendance_pct": pct_text(c("attendance_pct"))}),
         _long(places.cumulative_visits(base.mix_ranked), 12, "meal_location_mix",
               F.concat_ws(" / ", c("meal"), c("location")), c("rank"),
@@ -114,13 +114,13 @@ REPORT_TABLES: dict[str, Callable[[ReportBase], DataFrame]] = {
     "yearly_total": lambda b: spending.yearly_total(b.year_rows, b.cfg),
     "monthly_totals": lambda b: spending.monthly_totals(b.year_rows, b.cfg),
     "monthly_daily_avg": lambda b: spending.monthly_daily_avg(spending.daily_totals(b.spend)),
-    "meal_totals": lambda b: meals.meal_totals(b.meals, b.cfg),
-    "meal_counts": lambda b: meals.meal_counts(b.meals, b.cfg),
-    "meal_avg": lambda b: meals.meal_avg(b.meals, b.cfg),
+    "meal_totals": lambda b: meals.meal_totals_of(b.period_stats),
+    "meal_counts": lambda b: meals.meal_counts_of(b.period_stats),
+    "meal_avg": lambda b: meals.meal_avg_of(b.period_stats),
     "location_avg_per_meal": lambda b: places.location_avg_per_meal(b.visits),
     "yearly_extremes": lambda b: extremes.yearly_extremes(b.records),
-    "meal_time_profile": lambda b: meals.meal_time_profile(b.meals, b.cfg),
-    "meal_attendance": lambda b: meals.meal_attendance(b.meals, b.cfg),
+    "meal_time_profile": lambda b: meals.meal_time_profile_of(b.period_stats),
+    "meal_attendance": lambda b: meals.meal_attendance_of(b.period_stats),
     "meal_location_mix": lambda b: places.meal_location_mix(b.visits, b.cfg),
 }
 

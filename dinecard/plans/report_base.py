@@ -37,12 +37,14 @@ class ReportBase:
         Every report section starts from the year's clean rows; reading a stored
         copy replaces one scan and de-duplication shuffle of the raw ledger per
         section with a single one.  The meal and visit tables, each read by
-        several sections, are stored the same way.
+        several sections, and the per-period meal measures are stored the same way.
         """
         base = ReportBase(self.spark, self.tables_dir, self.cfg, year_rows=stored(self.year_rows))
-        # Meals and visits each feed several sections; store them as well.
+        # Meals, visits and the per-period measures each feed several sections;
+        # store them as well.
         base.__dict__["meals"] = stored(base.meals)
         base.__dict__["visits"] = stored(base.visits)
+        base.__dict__["period_stats"] = stored(base.period_stats)
         return base
 
     @cached_property
@@ -73,6 +75,10 @@ class ReportBase:
     def meals(self) -> DataFrame:
         return meals.meals(self.swipes)
 
+    @cached_property
+    def period_stats(self) -> DataFrame:
+        return meals.meal_period_stats(self.meals, self.cfg)
+
     @cached_property
     def summary(self) -> DataFrame:
         return meals.meal_summary(self.meals)
