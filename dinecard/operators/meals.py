@@ -148,8 +148,12 @@ def meal_totals_of(stats: DataFrame) -> DataFrame:
 
 
 def meal_counts(meal_rows: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Meals (not swipes) per period, four rows per account with a swipe, zero-filled."""
-    return meal_counts_of(meal_period_stats(meal_rows, cfg))
+    """Meals (not swipes) per period, four rows per account with a swipe, zero-filled.
+
+    Needs only the meal keys (account, date, period), so it also counts meals
+    recorded without their amounts and times.
+    """
+    return _per_meal_period(meal_rows, {"meal_count": lambda c: F.count_if(c)}, cfg)
 
 
 def meal_counts_of(stats: DataFrame) -> DataFrame:

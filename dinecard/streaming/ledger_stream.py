@@ -7,10 +7,13 @@ Structured Streaming query reads the folder and hands every micro-batch to
 1. parses and filters the rows (as :func:`dinecard.operators.cleaning.clean_ledger`),
 2. merges copies inside the batch (earliest-loaded copy wins, ties to the smaller row_id),
 3. drops transactions already kept by an earlier batch, by an anti-join on a
-   content digest against the keys of earlier batches within ``copy_horizon_days``
-   (copies land at most that long after the first one, so older keys can never match),
+   content digest against the keys of earlier batches.  A copy carries the same
+   transaction time as the first landing, so the keys are stored partitioned by
+   transaction date and only the partitions of the batch's own dates are read,
+   however long after the first landing a copy arrives,
 4. appends the new transactions, their keys, their per-place spending and their
-   new meals, each under a folder named by the batch id.
+   new meals, each under a folder named by the batch id; meals already recorded
+   are found the same way, in the partitions of the batch's meal dates.
 
 Every write of batch *n* replaces only batch *n*'s folders and every read looks
 only at batches before *n*, so a batch that is replayed after a failure or a
@@ -24,8 +27,6 @@ deltas, and meal counts count the recorded meals.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,17 @@ from dinecard.sources.tables import LEDGER_CONTENT_COLUMNS, LEDGER_SCHEMA
 
 
 
+def _on_dates(stored: DataFrame, batch: DataFrame, date_col: str) -> DataFrame:
+    """Rows of a date-partitioned stored table whose date occurs in the batch.
+
+    The batch's distinct dates are a short list, bounded by the calendar rather
+    than by the data; filtering on them lets Spark skip every other date
+    partition of the stored table when it plans the read.
+    """
+    dates = [r[0] for r in batch.select(date_col).distinct().collect()]
+    return stored.where(F.col(date_col).isin(dates))
+
+
 def content_digest() -> F.Column:
     """SHA-256 of a transaction's content columns, NULLs kept distinct from empty text."""
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in LEDGER_CONTENT_COLUMNS]), {"ignoreNullFields": "false"}), 256)
@@ -57,16 +69,12 @@ class LedgerStream:
         landing_dir: str,
         out_dir: str,
         cfg: ReportConfig = DEFAULT_CONFIG,
-        copy_horizon_days: int = 91,
-        lateness_days: int = 61,
         files_per_trigger: int = 1,
     ):
         self.spark = spark
         self.landing_dir = landing_dir
         self.out = out_dir.rstrip("/")
         self.cfg = cfg
-        self.copy_horizon_days = copy_horizon_days
-        self.lateness_days = lateness_days
         self.files_per_trigger = files_per_trigger
 
     # ---- running ---------------------------------------------------------
@@ -90,10 +98,17 @@ class LedgerStream:
 
     # ---- one micro-batch -------------------------------------------------
 
+    def _read(self, name: str) -> DataFrame:
+        """A stored table of the stream; date partition folders are read back as dates."""
+        df = self.spark.read.parquet(f"{self.out}/{name}")
+        for col in ("txn_date", "meal_date"):
+            if col in df.columns:
+                df = df.withColumn(col, F.col(col).cast("date"))
+        return df
+
     def _earlier(self, name: str, batch_id: int) -> DataFrame | None:
-        path = f"{self.out}/{name}"
         try:
-            df = self.spark.read.parquet(path)
+            df = self._read(name)
         except AnalysisException as exc:
             if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None  # nothing written yet: no earlier batches
@@ -108,28 +123,29 @@ class LedgerStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         cfg = self.cfg
-        first_loaded = batch.agg(F.min("loaded_at")).first()[0]
-        if first_loaded is None:
-            return
         judged = cleaning.judge_rows(batch, cfg)
         usable = judged.where(F.col("parsed_time").isNotNull() & ~F.col("excluded"))
-        tx = cleaning.merge_copies(usable).withColumn("digest", content_digest())
-        keys = self._earlier("keys", batch_id)
-        if keys is not None:
-            horizon = (first_loaded - dt.timedelta(days=self.copy_horizon_days)).date()
-            recent = keys.where(F.col("load_date") >= F.lit(horizon)).select("digest")
-            tx = tx.join(recent, "digest", "left_anti")
-        tx = tx.persist()
+        merged = (
+            cleaning.merge_copies(usable)
+            .withColumn("digest", content_digest())
+            .withColumn("txn_date", F.to_date("parsed_time"))
+            .persist()
+        )
+        tx = merged
         try:
+            keys = self._earlier("keys", batch_id)
+            if keys is not None:
+                seen = _on_dates(keys.select("digest", "txn_date"), merged, "txn_date")
+                tx = merged.join(seen, ["digest", "txn_date"], "left_anti").persist()
             new_clean = cleaning.typed_transactions(tx)
             self._write(new_clean, "clean", batch_id)
-            new_keys = tx.select("digest", F.to_date("first_loaded").alias("load_date"))
-            self._write(new_keys, "keys", batch_id, partition_by="load_date")
-            self._write_reports(new_clean, batch_id, first_loaded)
+            self._write(tx.select("digest", "txn_date"), "keys", batch_id, partition_by="txn_date")
+            self._write_reports(new_clean, batch_id)
         finally:
             tx.unpersist()
+            merged.unpersist()
 
-    def _write_reports(self, new_clean: DataFrame, batch_id: int, first_loaded: dt.datetime) -> None:
+    def _write_reports(self, new_clean: DataFrame, batch_id: int) -> None:
         cfg = self.cfg
         spend = cleaning.filter_spending(cleaning.filter_year(new_clean, cfg.year), cfg)
         deltas = (
@@ -142,10 +158,9 @@ class LedgerStream:
         new_meals = meals.distinct_meals(meals.assign_meal_period(spend, cfg))
         earlier = self._earlier("meals", batch_id)
         if earlier is not None:
-            since = (first_loaded - dt.timedelta(days=self.lateness_days)).date()
-            seen = earlier.where(F.col("meal_date") >= F.lit(since)).select(*meals.MEAL_KEYS)
-            new_meals = new_meals.join(seen, meals.MEAL_KEYS, "left_anti")
-        self._write(new_meals, "meals", batch_id)
+            recorded = earlier.select(*meals.MEAL_KEYS)
+            new_meals = new_meals.join(_on_dates(recorded, new_meals, "meal_date"), meals.MEAL_KEYS, "left_anti")
+        self._write(new_meals, "meals", batch_id, partition_by="meal_date")
 
     # ---- reading the running tables ----------------------------------------
 
@@ -163,5 +178,5 @@ class LedgerStream:
 
     def meal_counts(self) -> DataFrame:
         """Meals per account and period, four rows per account with a meal."""
-        recorded = self.spark.read.parquet(f"{self.out}/meals").drop("batch_id")
+        recorded = self._read("meals").drop("batch_id")
         return meals.meal_counts(recorded, self.cfg)
