@@ -29,11 +29,11 @@ def _base(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONF
 def clean_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, de-duplicated transactions of every year and event, written as a table.
 
-    The clean table and its audit are written to a new folder under the shared
-    checkpoint folder (see :func:`dinecard.plans.ingest.write_cleaning`); the
-    clean table is returned as read back.
+    The clean table is written to a new folder under the shared checkpoint
+    folder (see :func:`dinecard.plans.ingest.write_clean_ledger`) and returned
+    as read back.
     """
-    return ingest.write_cleaning(spark, tables_dir, run_folder(spark, "cleaning"))["clean"]
+    return ingest.write_clean_ledger(spark, tables_dir, run_folder(spark, "cleaning"))
 
 
 def exclude_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
