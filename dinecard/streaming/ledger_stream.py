@@ -9,11 +9,11 @@ Structured Streaming query reads the folder and hands every micro-batch to
 3. drops transactions already kept by an earlier batch, by an anti-join on a
    content digest against the keys of earlier batches.  A copy carries the same
    transaction time as the first landing, so the keys are stored partitioned by
-   transaction date and only the partitions of the batch's own dates are read,
+   transaction month and only the partitions of the batch's own months are read,
    however long after the first landing a copy arrives,
 4. appends the new transactions, their keys, their per-place spending and their
    new meals, each under a folder named by the batch id; meals already recorded
-   are found the same way, in the partitions of the batch's meal dates.
+   are found the same way, in the partitions of the batch's meal months.
 
 Every write of batch *n* replaces only batch *n*'s folders and every read looks
 only at batches before *n*, so a batch that is replayed after a failure or a
@@ -39,15 +39,20 @@ from dinecard.sources.tables import LEDGER_CONTENT_COLUMNS, LEDGER_SCHEMA
 
 
 
-def _on_dates(stored: DataFrame, batch: DataFrame, date_col: str) -> DataFrame:
-    """Rows of a date-partitioned stored table whose date occurs in the batch.
+def month_of(date: F.Column) -> F.Column:
+    """A date's calendar month as a number such as 202503, the partition key of stored keys and meals."""
+    return F.year(date) * 100 + F.month(date)
 
-    The batch's distinct dates are a short list, bounded by the calendar rather
-    than by the data; filtering on them lets Spark skip every other date
+
+def _in_batch_months(stored: DataFrame, batch: DataFrame, month_col: str) -> DataFrame:
+    """Rows of a month-partitioned stored table whose month occurs in the batch.
+
+    The batch's distinct months are a short list, bounded by the calendar rather
+    than by the data; filtering on them lets Spark skip every other month
     partition of the stored table when it plans the read.
     """
-    dates = [r[0] for r in batch.select(date_col).distinct().collect()]
-    return stored.where(F.col(date_col).isin(dates))
+    months = [r[0] for r in batch.select(month_col).distinct().collect()]
+    return stored.where(F.col(month_col).isin(months))
 
 
 def content_digest() -> F.Column:
@@ -98,17 +103,9 @@ class LedgerStream:
 
     # ---- one micro-batch -------------------------------------------------
 
-    def _read(self, name: str) -> DataFrame:
-        """A stored table of the stream; date partition folders are read back as dates."""
-        df = self.spark.read.parquet(f"{self.out}/{name}")
-        for col in ("txn_date", "meal_date"):
-            if col in df.columns:
-                df = df.withColumn(col, F.col(col).cast("date"))
-        return df
-
     def _earlier(self, name: str, batch_id: int) -> DataFrame | None:
         try:
-            df = self._read(name)
+            df = self.spark.read.parquet(f"{self.out}/{name}")
         except AnalysisException as exc:
             if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None  # nothing written yet: no earlier batches
@@ -116,9 +113,11 @@ class LedgerStream:
         return df.where(F.col("batch_id") < batch_id)
 
     def _write(self, df: DataFrame, name: str, batch_id: int, partition_by: str | None = None) -> None:
-        writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
+            # One file per date and batch, not one per date and task.
+            writer = df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by)
+        else:
+            writer = df.write.mode("overwrite")
         writer.parquet(f"{self.out}/{name}/batch_id={batch_id}")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -128,18 +127,19 @@ class LedgerStream:
         merged = (
             cleaning.merge_copies(usable)
             .withColumn("digest", content_digest())
-            .withColumn("txn_date", F.to_date("parsed_time"))
+            .withColumn("txn_month", month_of(F.to_date("parsed_time")))
             .persist()
         )
         tx = merged
         try:
             keys = self._earlier("keys", batch_id)
             if keys is not None:
-                seen = _on_dates(keys.select("digest", "txn_date"), merged, "txn_date")
-                tx = merged.join(seen, ["digest", "txn_date"], "left_anti").persist()
+                # Equal digests mean equal content, the time included, hence the same month.
+                seen = _in_batch_months(keys, merged, "txn_month").select("digest")
+                tx = merged.join(seen, "digest", "left_anti").persist()
             new_clean = cleaning.typed_transactions(tx)
             self._write(new_clean, "clean", batch_id)
-            self._write(tx.select("digest", "txn_date"), "keys", batch_id, partition_by="txn_date")
+            self._write(tx.select("digest", "txn_month"), "keys", batch_id, partition_by="txn_month")
             self._write_reports(new_clean, batch_id)
         finally:
             tx.unpersist()
@@ -155,12 +155,14 @@ class LedgerStream:
         )
         self._write(deltas, "place_deltas", batch_id)
 
-        new_meals = meals.distinct_meals(meals.assign_meal_period(spend, cfg))
+        new_meals = meals.distinct_meals(meals.assign_meal_period(spend, cfg)).withColumn(
+            "meal_month", month_of(F.col("meal_date"))
+        )
         earlier = self._earlier("meals", batch_id)
         if earlier is not None:
-            recorded = earlier.select(*meals.MEAL_KEYS)
-            new_meals = new_meals.join(_on_dates(recorded, new_meals, "meal_date"), meals.MEAL_KEYS, "left_anti")
-        self._write(new_meals, "meals", batch_id, partition_by="meal_date")
+            recorded = _in_batch_months(earlier, new_meals, "meal_month").select(*meals.MEAL_KEYS)
+            new_meals = new_meals.join(recorded, meals.MEAL_KEYS, "left_anti")
+        self._write(new_meals, "meals", batch_id, partition_by="meal_month")
 
     # ---- reading the running tables ----------------------------------------
 
@@ -178,5 +180,5 @@ class LedgerStream:
 
     def meal_counts(self) -> DataFrame:
         """Meals per account and period, four rows per account with a meal."""
-        recorded = self._read("meals").drop("batch_id")
+        recorded = self.spark.read.parquet(f"{self.out}/meals").drop("batch_id", "meal_month")
         return meals.meal_counts(recorded, self.cfg)
