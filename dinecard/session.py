@@ -51,14 +51,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and saved under the shared checkpoint folder, its lineage cut.
+    """``df`` computed once and written as Parquet under the shared checkpoint folder, its lineage cut.
 
-    Later plans read the saved copy, so several results built from one expensive
-    stage do not each recompute it, and a lost executor costs a re-read of the
-    copy rather than a re-run of the stage.
+    Later plans read the written copy, so several results built from one
+    expensive stage do not each recompute it, and a lost executor costs a
+    re-read of the copy rather than a re-run of the stage.  Parquet keeps the
+    copy columnar and compressed: a reader scans only the columns it uses and
+    its filters reach the files.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
