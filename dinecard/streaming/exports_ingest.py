@@ -84,9 +84,11 @@ class IncrementalExportIngest:
             changed = changed.persist()
             self._write(changed, "choice", batch_id)
 
+            # The newly chosen files are among the fresh ones: decode the fresh files once for both.
+            grid = exports.stored_grid(fresh)
             new_chosen = fresh.join(changed.select("export_id"), "export_id", "left_semi")
-            self._write(exports.file_transactions(new_chosen, cfg), "records", batch_id)
-            self._write(exports.export_rejects(fresh, cfg), "rejects", batch_id)
+            self._write(exports.file_transactions(new_chosen, cfg, grid), "records", batch_id)
+            self._write(exports.export_rejects(fresh, cfg, grid), "rejects", batch_id)
 
             self._rebuild_buckets(changed.select("account_id"), batch_id)
             changed.unpersist()
