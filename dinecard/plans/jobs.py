@@ -2,7 +2,11 @@
 
 These are the named entry points of the library.  Every job reads the landed
 Parquet tables (``card_ledger``, ``card_accounts``, ``card_exports``) under
-``tables_dir`` and returns a lazy DataFrame; nothing is collected.
+``tables_dir``.  Report jobs return lazy DataFrames.  The base-table jobs
+(clean ledger, cleaning audit, export ingest and rejects) and ``write_report``
+write their tables into a new folder under the shared checkpoint folder and
+return what they wrote.  No job collects data rows to the driver; only bounded
+lists (partition sizes of a whole-table rank) travel there.
 """
 
 from __future__ import annotations
