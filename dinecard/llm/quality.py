@@ -62,58 +62,58 @@ def policy_mask(policy: str) -> int:
 def _measured(docs: DataFrame, text: str) -> tuple[DataFrame, str]:
     """``docs`` with one struct column of MEASURES; the name of that column."""
     box = free_name(docs, "__ledger")
-
-    # Each step reads the one before it several times, which keeps the optimizer
-    # from inlining a whole text scan into a per-word function.
-    words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(SPACE_WORD), F.lit(0))
-    lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1), lambda line: line.rlike(SPACE_WORD))
-    step = docs.withColumn(box, F.struct(words.alias("words"), lines.alias("lines")))
-
+    words, lines, windows, repeats = (f"{box}_{part}" for part in ("words", "lines", "windows", "repeats"))
+    low = f"{box}_low"
+
+    # Each step reads the columns before it several times, which keeps the
+    # optimizer from inlining a whole text scan into a per-word function.
+    content = F.coalesce(F.col(text), F.lit(""))
+    cut = docs.withColumns(
+        {
+            words: F.regexp_extract_all(content, F.lit(SPACE_WORD), F.lit(0)),
+            lines: F.filter(F.split(content, "\n", -1), lambda line: line.rlike(SPACE_WORD)),
+        }
+    )
     # Three-word windows as sorted numbers: the high bits are the hash of the
-    # words, the low bits the position, as many as the position needs.
-    step = step.withColumn(
-        box,
+    # words, the low bits the position, as many as this text's positions need.
+    cut = cut.withColumn(low, F.expr(f"shiftleft(1L, length(bin(size({words}))))"))
+    cut = cut.withColumn(
+        windows,
         F.expr(
-            f"""named_struct(
-                'words', {box}.words, 'lines', {box}.lines, 'bits', length(bin(size({box}.words))),
-                'windows', sort_array(transform(
-                    if(size({box}.words) < 3, array(), sequence(0, size({box}.words) - 3)),
-                    i -> shiftleft(shiftright(
-                            xxhash64({box}.words[i], {box}.words[i + 1], {box}.words[i + 2]),
-                            length(bin(size({box}.words)))), length(bin(size({box}.words)))) + i)))"""
+            f"""sort_array(transform(
+                if(size({words}) < 3, array(), sequence(0, size({words}) - 3)),
+                i -> (xxhash64({words}[i], {words}[i + 1], {words}[i + 2]) & -{low}) | i))"""
         ),
     )
-    # A window is repeated when its neighbour in hash order has the same hash.
-    step = step.withColumn(
-        box,
+    # Equal windows are neighbours in that order; both of each pair are repeated.
+    cut = cut.withColumn(
+        repeats,
         F.expr(
-            f"""named_struct(
-                'words', {box}.words, 'lines', {box}.lines,
-                'repeats', sort_array(transform(
-                    filter({box}.windows, (w, i) ->
-                        shiftright(w, {box}.bits) <=> shiftright(get({box}.windows, i - 1), {box}.bits)
-                        or shiftright(w, {box}.bits) <=> shiftright(get({box}.windows, i + 1), {box}.bits)),
-                    w -> w - shiftleft(shiftright(w, {box}.bits), {box}.bits))))"""
+            f"""sort_array(array_distinct(flatten(transform(
+                filter(if(size({windows}) < 2, array(), sequence(1, size({windows}) - 1)),
+                       i -> (({windows}[i] ^ {windows}[i - 1]) & -{low}) = 0),
+                i -> array({windows}[i - 1] & ({low} - 1), {windows}[i] & ({low} - 1))))))"""
         ),
     )
     # Windows overlap: each adds only the words past the end of the one before.
-    joined = F.array_join(F.col(f"{box}.words"), "")
     covered = F.aggregate(
-        F.col(f"{box}.repeats"),
+        F.col(repeats),
         F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("n")),
         lambda acc, at: F.struct(at.alias("last"), (acc["n"] + F.least(F.lit(3), at - acc["last"])).alias("n")),
         lambda acc: acc["n"],
     )
+    joined = f"{box}_joined"
+    cut = cut.withColumn(joined, F.array_join(F.col(words), " "))
     measures = F.struct(
-        F.size(f"{box}.words").cast("long").alias("n_words"),
-        F.length(joined).cast("long").alias("word_chars"),
-        F.regexp_count(joined, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.size(f"{box}.lines").cast("long").alias("n_lines"),
-        (F.size(f"{box}.lines") - F.size(F.array_distinct(f"{box}.lines"))).cast("long").alias("n_dup_lines"),
+        F.size(words).cast("long").alias("n_words"),
+        (F.length(joined) - F.greatest(F.size(words) - 1, F.lit(0))).cast("long").alias("word_chars"),
+        F.regexp_count(F.col(joined), F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.size(lines).cast("long").alias("n_lines"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         covered.alias("n_repeat_words"),
-        F.regexp_count(joined, F.lit("!!")).cast("long").alias("n_exclaimed"),
+        F.regexp_count(F.col(joined), F.lit("!!")).cast("long").alias("n_exclaimed"),
     )
-    return step.withColumn(box, measures), box
+    return cut.withColumn(box, measures).drop(words, lines, low, windows, repeats, joined), box
 
 
 def _fail_bits(box: str) -> Column:
