@@ -4,10 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# White space that separates words: the ASCII space and U+0009 to U+000D.
-SPACE_WORD = r"[^\x20\x09-\x0D]+"
-# Words of ASCII digits and lower-case letters and of every character beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Characters that separate words: the ASCII space and U+0009 to U+000D, or every
+# ASCII character that is neither a digit nor a letter.
+SPACES = bytes([0x20, *range(0x09, 0x0E)])
+MARKS = bytes(c for c in range(0x80) if not chr(c).isalnum())
+
+
+def word_pattern(separators: bytes) -> str:
+    """A regular expression for words.
+
+    The separators are listed one by one: Java tests a class of single
+    characters with one table lookup, and a class of ranges range by range.
+    """
+    return "[^" + "".join(f"\\x{c:02X}" for c in separators) + "]+"
+
+
+SPACE_WORD = word_pattern(SPACES)
+PLAIN_WORD = word_pattern(MARKS)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
