@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from dinecard.session import stored
 
+# Passes that compare each band with one centre before the rest is compared item by item.
+CENTRES = 3
+# Members of a band that are compared in one run of rows with those outside its main group.
+SHARE = 4096
 # Partners of one centre that are compared in the same run of rows.
 PARTNERS = 64
 
@@ -65,42 +69,56 @@ def shared_bands(bands: DataFrame) -> DataFrame:
     return bands.join(sizes, "band")
 
 
-def connect(bands: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connect(
+    bands: DataFrame, confirm: Callable[[DataFrame], DataFrame], compare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Groups of items linked through shared bands, as (``node``, ``component``).
 
-    ``bands`` holds distinct (``band``, ``id``); ``confirm`` gets distinct candidate
-    pairs (``id``, ``centre``) and returns those that are truly linked.  Items
-    without a link are not in the result.
+    ``bands`` holds distinct (``band``, ``id``).  ``confirm`` gets distinct candidate
+    pairs (``id``, ``centre``) and returns those that are truly linked.  ``compare``
+    finds the candidates among rows (``band``, ``part``, ``id``, ``group``, ``outside``):
+    each item outside its band's main group with the band's items of other groups.
+    Items without a link are not in the result.
     """
     members = stored(shared_bands(bands))
     weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
     members = stored(members.join(weights, "id"))
-    first = F.min(F.struct((-F.col("weight")).alias("order"), "id"))["id"]
-    centres = stored(members.groupBy("band").agg(first.alias("centre")))
-    pairs = members.join(centres, "band").where("id <> centre").select("id", "centre").distinct()
-    links = stored(confirm(stored(pairs)))
-    groups = components(links.toDF("a", "b"))
-
-    # Bands whose members are still in several groups: each member outside its
-    # first centre's group is compared with all members of other groups.
-    grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("group")
-    )
-    main = centres.join(groups.toDF("centre", "component"), "centre", "left").select(
-        "band", F.coalesce("component", "centre").alias("main")
-    )
-    outside = grouped.join(main, "band").where(F.col("group") != F.col("main"))
-    outside = stored(outside.select("band", F.col("id").alias("centre"), F.col("group").alias("own")))
-    if outside.isEmpty():
+    links, groups = None, None
+    for place in range(CENTRES):
+        # The first centre is the member that collides most, the next ones are any
+        # in bands that still hold several groups; each pass leaves fewer of those.
+        if groups is None:
+            open_bands = members.withColumn("group", F.col("id"))
+        else:
+            grouped = members.join(groups.toDF("id", "component"), "id", "left")
+            grouped = stored(grouped.withColumn("group", F.coalesce("component", "id")).drop("component"))
+            mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+            open_bands = stored(grouped.join(mixed.select("band"), "band"))
+            if open_bands.isEmpty():
+                return groups
+        order = F.xxhash64("id", F.lit(place)) if place else -F.col("weight")
+        first = open_bands.groupBy("band").agg(F.min(F.struct(order.alias("order"), "id", "group")).alias("c"))
+        first = first.select("band", F.col("c.id").alias("centre"), F.col("c.group").alias("own"))
+        pairs = open_bands.join(first, "band").where("group <> own").select("id", "centre").distinct()
+        found = stored(confirm(stored(pairs))).toDF("a", "b")
+        links = found if links is None else links.unionByName(found)
+        groups = components(links)
+
+    # What is still in several groups is compared item by item, the smaller side
+    # of each band with everything outside its own group.
+    grouped = members.join(groups.toDF("id", "component"), "id", "left")
+    grouped = stored(grouped.select("band", "id", "n", F.coalesce("component", "id").alias("group")))
+    sizes = grouped.groupBy("band", "group").agg(F.count(F.lit(1)).alias("size"))
+    main = sizes.groupBy("band").agg(F.max(F.struct("size", "group"))["group"].alias("main"), F.count(F.lit(1)).alias("groups"))
+    rest = stored(grouped.join(main.where("groups > 1"), "band").withColumn("parts", F.ceil(F.col("n") / SHARE).cast("int")))
+    if rest.isEmpty():
         return groups
-    rest = (
-        grouped.join(outside, "band")
-        .where(F.col("group") != F.col("own"))
-        .select(F.least("id", "centre").alias("id"), F.greatest("id", "centre").alias("centre"))
-        .distinct()
-    )
-    more = stored(confirm(stored(rest)))
-    return groups if more.isEmpty() else components(links.toDF("a", "b").union(more.toDF("a", "b")))
+    outside = rest.where("group <> main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    inside = rest.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    columns = ["band", "part", "id", "group"]
+    rows = outside.select(*columns, F.lit(True).alias("outside")).union(inside.select(*columns, F.lit(False)))
+    more = stored(confirm(stored(compare(rows).distinct()))).toDF("a", "b")
+    return groups if more.isEmpty() else components(links.unionByName(more))
 
 
 def confirmed_pairs(pairs: DataFrame, texts: DataFrame, linked: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
@@ -116,6 +134,6 @@ def confirmed_pairs(pairs: DataFrame, texts: DataFrame, linked: Callable[[Iterat
     )
     parted = stored(parted)
     heads = parted.select("centre", "part", F.col("centre").alias("id"), F.lit(False).alias("partner")).distinct()
-    rows = parted.unionByName(heads).join(texts, "id").select("centre", "part", "id", "partner", "text")
+    rows = parted.unionByName(heads).join(texts.hint("merge"), "id").select("centre", "part", "id", "partner", "text")
     runs = rows.repartition("centre", "part").sortWithinPartitions("centre", "part", "partner")
     return runs.mapInArrow(linked, "id long, centre long")

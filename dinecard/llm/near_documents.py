@@ -36,8 +36,10 @@ REGISTERS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 # Registers to a band.  At similarity 0.8 all 32 bands miss once in 20 million pairs.
 BAND = 4
+# The low bits of a band's key say which of the bands it is.
+SLOT_MASK = REGISTERS // BAND - 1
 # Candidates are confirmed down to this many standard errors below the threshold.
-SLACK = 5
+SLACK = 4
 
 _SEEDS = seeds(REGISTERS, 5000)
 SKETCH_SCHEMA = "id long, n_shingles long, digest_a long, digest_b long, sketch binary"
@@ -108,22 +110,62 @@ def _sketcher(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def _near(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    least = threshold - SLACK * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+def _registers(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
-    def registers(column: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
+
+def _least(percent: int) -> float:
+    """The lowest estimate that a pair at the threshold can be expected to have."""
+    threshold = percent / 100
+    return threshold - SLACK * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+
+
+def _near(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Of candidate pairs with both sketches, those estimated near the threshold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 n_a, n_b = (batch.column(i).to_numpy().astype(float) for i in (2, 3))
-                near = similarity(registers(batch.column(4)), registers(batch.column(5)), n_a, n_b) >= least
+                near = similarity(_registers(batch.column(4)), _registers(batch.column(5)), n_a, n_b) >= _least(percent)
                 yield batch.select([0, 1]).filter(pa.array(near))
 
     return run
 
 
+def _near_outsiders(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of a band's outsiders, which come first, with its rows of other groups.
+
+    A pair that shares several bands is reported in the first of them only.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, outsiders = None, []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            band, part, ids, group, outside, n = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
+            registers = _registers(batch.column(6))
+            pairs = []
+            for i in range(batch.num_rows):
+                if (band[i], part[i]) != current:
+                    current, outsiders, table = (band[i], part[i]), [], None
+                if outside[i]:
+                    outsiders.append((ids[i], group[i], n[i], registers[i]))
+                    table = None
+                    continue
+                if table is None:
+                    table = [np.array(column) for column in zip(*outsiders, strict=True)]
+                equal = table[3] == registers[i]
+                likely = (equal.mean(axis=1) >= _least(percent)) & (table[1] != group[i])
+                if likely.any():
+                    first = equal[likely].reshape(-1, REGISTERS // BAND, BAND).all(axis=2).argmax(axis=1)
+                    pairs += [(min(x, ids[i]), max(x, ids[i])) for x in table[0][likely][first == (band[i] & SLOT_MASK)]]
+            yield pa.RecordBatch.from_arrays([pa.array([int(p[k]) for p in pairs], pa.int64()) for k in (0, 1)], ["id", "centre"])
+
+    return run
+
+
 def _linked(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Of each centre's partners, those with 100 * |both| >= percent * |either|."""
 
@@ -165,7 +207,8 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         F.explode(
             F.transform(
                 F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
-                lambda i: F.xxhash64(i, F.substring("sketch", i * band_bytes + 1, F.lit(band_bytes))),
+                lambda i: F.xxhash64(F.substring("sketch", i * band_bytes + 1, F.lit(band_bytes)))
+                .bitwiseAND(F.lit(~SLOT_MASK)).bitwiseOR(i.cast("long")),
             )
         ).alias("band"),
     )
@@ -174,10 +217,16 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         a = classes.select("id", F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"))
         b = classes.select(F.col("id").alias("centre"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))
         both = pairs.join(a, "id").join(b, "centre").select("id", "centre", "n_a", "n_b", "sketch_a", "sketch_b")
-        near = stored(both.mapInArrow(_near(percent / 100), "id long, centre long"))
+        near = stored(both.mapInArrow(_near(percent), "id long, centre long"))
         return confirmed_pairs(near, texts, _linked(width, percent))
 
-    groups = connect(bands, confirm).withColumnRenamed("node", "first_id")
+    def compare(rows: DataFrame) -> DataFrame:
+        full = rows.join(classes.select("id", "n_shingles", "sketch"), "id")
+        full = full.select("band", "part", "id", "group", "outside", "n_shingles", "sketch")
+        runs = full.repartition("band", "part").sortWithinPartitions("band", "part", F.desc("outside"))
+        return runs.mapInArrow(_near_outsiders(percent), "id long, centre long")
+
+    groups = connect(bands, confirm, compare).withColumnRenamed("node", "first_id")
     members = sketches.drop("sketch").join(classes.select(*same, F.col("id").alias("first_id")), same, "left")
     return members.join(groups, "first_id", "left").select(
         F.col("id").alias(key),
