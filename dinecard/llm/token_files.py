@@ -6,7 +6,7 @@ parallel; its row index and the Bloom filter on the document id let a reader ski
 every stripe that can't hold the documents it asks for.
 
 A tokenizer never joins what stands before a space with what follows it, so texts
-are cut before single spaces and each distinct piece of a task is encoded once.
+are cut before single spaces and each distinct piece is encoded once by a worker process.
 
 Odd rows: a NULL or empty text has the end id alone.  Rows that repeat an id are
 all written, next to each other.  An empty table gives no rows.  Other columns
@@ -19,6 +19,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from dinecard.llm.frames import read_table
 from dinecard.session import run_folder
 
 END_ID = 0
-# Texts encoded at a time, and distinct pieces that a task remembers.
-ROWS, PIECES = 500, 400_000
+# Texts encoded at a time, and distinct pieces that a worker remembers.
+ROWS, PIECES = 500, 1_000_000
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",
@@ -85,9 +86,15 @@ class PieceEncoder:
         return ids, np.concatenate([[0], stops + np.arange(1, len(rows) + 1)])
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> PieceEncoder:
+    """The worker process's encoder: the next task starts with the pieces it knows."""
+    return PieceEncoder(tokenizer_file)
+
+
 def _encoder(tokenizer_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, place = PieceEncoder(tokenizer_file), 0
+        encoder, place = shared_encoder(tokenizer_file), 0
         for whole in batches:
             for i in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(i, ROWS)
