@@ -29,9 +29,9 @@ from dinecard.llm.frames import read_table
 from dinecard.session import stored
 
 # Labelled texts that are learnt from at most, picked by a hash of their ids.
-SAMPLE = 30_000
+SAMPLE = 20_000
 # N-grams kept for the model: those that tell most, by count and ratio.
-FEATURES = 6_000
+FEATURES = 1_500
 LENGTHS = (3, 4, 5, 6)
 # Distinct words whose features a task remembers.
 WORDS = 300_000
@@ -85,16 +85,16 @@ def _features(known: dict[str, int]) -> Callable[[str | None], list[int]]:
     return find
 
 
-def _fit(rows: list[list[int]], labels: np.ndarray, ratios: np.ndarray, passes: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+def _fit(grams: pa.ListArray, labels: np.ndarray, ratios: np.ndarray, passes: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
     """Logistic regression over present features, each with its ratio as value; both labels weigh the same."""
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    column = np.concatenate([np.array(r, np.int64) for r in rows])
-    value = ratios[column]
+    row = np.repeat(np.arange(len(grams), dtype=np.int32), np.diff(grams.offsets.to_numpy()))
+    column = grams.flatten().to_numpy()
+    value = ratios[column].astype(np.float32)
     share = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (labels == 0).sum())
     weights, intercept = np.zeros(len(ratios)), 0.0
     momentum, spread = np.zeros(len(ratios) + 1), np.zeros(len(ratios) + 1)
     for step in range(1, passes + 1):
-        margin = np.bincount(row, value * weights[column], len(rows)) + intercept
+        margin = np.bincount(row, value * weights[column], len(grams)) + intercept
         error = share * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels)
         slope = np.append(np.bincount(column, value * error[row], len(ratios)) + penalty * weights, error.sum())
         momentum = 0.9 * momentum + 0.1 * slope
@@ -130,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
             yield pa.RecordBatch.from_arrays([found, batch.column(1)], ["grams", "label"])
 
     sample = texts.mapInArrow(rows, "grams array<int>, label int").toArrow()
-    found, marks = sample.column("grams").to_pylist(), sample.column("label").to_numpy()
+    found, marks = sample.column("grams").combine_chunks(), sample.column("label").to_numpy()
     weights, intercept = _fit(found, marks, np.array([r["ratio"] for r in top]))
     return Model({r["gram"]: float(w) for r, w in zip(top, weights, strict=True)}, intercept)
 
