@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinecard.llm.frames import SPACES, read_table
-from dinecard.llm.hashing import mix, seeds, shingle_sets, text_chunks, word_hashes
+from dinecard.llm.hashing import character_sets, mix, seeds, shingle_sets, text_chunks, word_hashes
 from dinecard.llm.linking import confirmed_pairs, connect
 from dinecard.session import stored
 
@@ -88,12 +88,26 @@ def similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -
     return ((a == b).mean(axis=1) - chance) / (1 - chance)
 
 
-def _sketcher(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+# Finds the shingle sets of many texts, given as their bytes and offsets.
+Shingler = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
+
+
+def word_shingles(width: int) -> Shingler:
+    """Sets of ``width`` words in a row."""
+    return lambda data, offsets: shingle_sets(*word_hashes(data, offsets, SPACES), width)
+
+
+def character_shingles(width: int) -> Shingler:
+    """Sets of ``width`` bytes in a row."""
+    return lambda data, offsets: character_sets(data, offsets, width)
+
+
+def _sketcher(shingles: Shingler) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for row, data, offsets in text_chunks(batch.column(1)):
-                sets = list(shingle_sets(*word_hashes(data, offsets, SPACES), width))
+                sets = list(shingles(data, offsets))
                 full = [s for s in sets if len(s)]
                 packed = iter(compressed(np.stack([smallest_hashes(s) for s in full])) if full else ())
                 yield pa.RecordBatch.from_arrays(
@@ -166,7 +180,7 @@ def _near_outsiders(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return run
 
 
-def _linked(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _linked(shingles: Shingler, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Of each centre's partners, those with 100 * |both| >= percent * |either|."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +189,7 @@ def _linked(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], It
             centres, ids, partner = (batch.column(i).to_pylist() for i in (0, 2, 3))
             found = []
             for row, data, offsets in text_chunks(batch.column(4)):
-                for i, other in enumerate(shingle_sets(*word_hashes(data, offsets, SPACES), width), row):
+                for i, other in enumerate(shingles(data, offsets), row):
                     if not partner[i]:
                         own = other
                         continue
@@ -189,18 +203,8 @@ def _linked(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], It
     return run
 
 
-def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: ``key``, ``n_shingles``, ``component_id`` and ``kept``.
-
-    Documents are linked when ``percent`` of their joint shingles of ``width``
-    words are common to both; ``component_id`` is the smallest id reachable over
-    links, and the document that has it is kept.
-    """
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sketches = stored(texts.mapInArrow(_sketcher(width), SKETCH_SCHEMA))
-    same = ["digest_a", "digest_b", "n_shingles"]
-    classes = stored(sketches.where("n_shingles > 0").groupBy(*same, "sketch").agg(F.min("id").alias("id")))
-
+def _groups(classes: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
+    """Groups (``node``, ``component``) of sketched ``classes``, confirmed on their ``texts``."""
     band_bytes = 2 * BAND
     bands = classes.select(
         "id",
@@ -218,7 +222,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         b = classes.select(F.col("id").alias("centre"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))
         both = pairs.join(a, "id").join(b, "centre").select("id", "centre", "n_a", "n_b", "sketch_a", "sketch_b")
         near = stored(both.mapInArrow(_near(percent), "id long, centre long"))
-        return confirmed_pairs(near, texts, _linked(width, percent))
+        return confirmed_pairs(near, texts, _linked(shingles, percent))
 
     def compare(rows: DataFrame) -> DataFrame:
         full = rows.join(classes.select("id", "n_shingles", "sketch"), "id")
@@ -226,7 +230,30 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         runs = full.repartition("band", "part").sortWithinPartitions("band", "part", F.desc("outside"))
         return runs.mapInArrow(_near_outsiders(percent), "id long, centre long")
 
-    groups = connect(bands, confirm, compare).withColumnRenamed("node", "first_id")
+    return connect(bands, confirm, compare)
+
+
+def linked_texts(texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
+    """Groups (``node``, ``component``) among ``texts`` (``id``, ``text``); texts without a link are left out."""
+    texts = stored(texts)
+    sketches = stored(texts.mapInArrow(_sketcher(shingles), SKETCH_SCHEMA).where("n_shingles > 0"))
+    return _groups(sketches, texts, shingles, percent)
+
+
+def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: ``key``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Documents are linked when ``percent`` of their joint shingles of ``width``
+    words are common to both; ``component_id`` is the smallest id reachable over
+    links, and the document that has it is kept.
+    """
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    shingles = word_shingles(width)
+    sketches = stored(texts.mapInArrow(_sketcher(shingles), SKETCH_SCHEMA))
+    same = ["digest_a", "digest_b", "n_shingles"]
+    classes = stored(sketches.where("n_shingles > 0").groupBy(*same, "sketch").agg(F.min("id").alias("id")))
+
+    groups = _groups(classes, texts, shingles, percent).withColumnRenamed("node", "first_id")
     members = sketches.drop("sketch").join(classes.select(*same, F.col("id").alias("first_id")), same, "left")
     return members.join(groups, "first_id", "left").select(
         F.col("id").alias(key),
