@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from dinecard.config import DEFAULT_CONFIG, ReportConfig
 from dinecard.functions.parsing import parse_amount, time_digit_runs, time_from_digit_runs, with_parsed_time
-from dinecard.operators.shaping import spread_input
 from dinecard.sources.tables import LEDGER_CONTENT_COLUMNS
 
 CLEAN_COLUMNS = ["account_id", "txn_id", "txn_time", "event", "location", "amount"]
@@ -80,7 +79,7 @@ def judge_rows(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Raw rows with their parsed time and amount and the exclusion flag, parsed once per row."""
     # The digit runs of the time text sit in a projection of their own, so each
     # row's text is cut once although the parsed time reads the runs six times.
-    cut = spread_input(raw, "row_id").select(
+    cut = raw.select(
         *LEDGER_CONTENT_COLUMNS, "row_id", "loaded_at", time_digit_runs(F.col("txn_time")).alias("__runs")
     )
     return cut.select(

@@ -28,22 +28,6 @@ def rank_by_measure(df: DataFrame, measure: str, key: str = "location", by: Sequ
     return df.withColumn("rank", F.row_number().over(w))
 
 
-def spread_input(df: DataFrame, key: str) -> DataFrame:
-    """Spread rows over the session's cores when the scan yields fewer splits than cores.
-
-    Parsing ledger text and decoding statement files are the costly per-row
-    steps.  A table landed as many files is read in many splits and processed
-    in parallel as it is; a small or unsplittable input (one Parquet row group,
-    say) would be processed by one task.  Only then are the rows hashed on
-    ``key`` (unique, so the spread is even and a retried task gets the same
-    rows) over as many partitions as the session has cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 # monotonically_increasing_id() puts the partition index above this many low bits
 # and the row's position within its partition below them.
 _POSITION_BITS = 33

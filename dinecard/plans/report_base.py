@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dinecard.config import DEFAULT_CONFIG, ReportConfig
 from dinecard.operators import cleaning, extremes, meals, places
@@ -61,7 +62,13 @@ class ReportBase:
 
     @cached_property
     def year_rows(self) -> DataFrame:
-        return cleaning.filter_year(self.clean, self.cfg.year)
+        if "clean" in self.__dict__:
+            return cleaning.filter_year(self.clean, self.cfg.year)
+        # Place and time text are part of what makes a transaction, so rows that the
+        # report can't use are dropped before copies are merged, not after.
+        raw = cleaning.exclude_locations(self.raw, self.cfg)
+        raw = raw.where(F.contains("txn_time", F.lit(f"{self.cfg.year:04d}")))
+        return cleaning.filter_year(cleaning.clean_ledger(raw, self.cfg), self.cfg.year)
 
     @cached_property
     def spend(self) -> DataFrame:
