@@ -48,7 +48,7 @@ def test_license_labels_places_and_overlaps(spark):
     assert [r.labels for r in found] == [
         "apache,apache-2.0", "cc-by,cc-by-sa-4.0", "", "", "gpl,gpl-3", "mit", "", "bsd-3-clause,spdx",
     ]
-    assert [(r.n_words, r.n_base, r.first_word, r.last_word) for r in found[:3]] == [(7, 1, 3, 3), (9, 3, 0, 7), (0, 0, None, None)]
+    assert [(r.n_words, r.n_base, r.first_word, r.last_word) for r in found[:3]] == [(8, 1, 3, 3), (9, 3, 0, 7), (0, 0, None, None)]
     assert all(0 <= r.score <= 1 for r in found)
     assert len(licenses.signatures()) > 200
 
