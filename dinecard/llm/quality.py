@@ -161,8 +161,12 @@ def ablations(rows: DataFrame, policy: str = "v1") -> DataFrame:
 def keep_good(docs: DataFrame, policy: str = "v1", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that the policy keeps, columns unchanged."""
     measured, box = _measured(docs, text)
-    good = measured.where(_fail_bits(box).bitwiseAND(F.lit(policy_mask(policy))) == 0)
-    return good.drop(box)
+    # A filter is otherwise moved below the measurements and works them out again
+    # for every word; it can't pass a column that depends on the row's place.
+    row = free_name(measured, "__row")
+    measured = measured.withColumn(row, F.monotonically_increasing_id())
+    good = _fail_bits(box).bitwiseAND(F.lit(policy_mask(policy))) == 0
+    return measured.where(good & (F.col(row) >= 0)).drop(box, row)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
