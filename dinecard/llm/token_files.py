@@ -20,6 +20,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dinecard.llm.frames import read_table
-from dinecard.session import run_folder
+from dinecard.session import run_folder, stored
 
 END_ID = 0
 # Texts encoded at a time, and distinct pieces that a worker remembers.
@@ -60,8 +61,8 @@ class PieceEncoder:
 
     def _learn(self, pieces: list[str]) -> None:
         for i in range(0, len(pieces), 10_000):
-            encoded = [e.ids for e in self.tokenizer.encode_batch(pieces[i : i + 10_000], add_special_tokens=False)]
-            self.ids = np.concatenate([self.ids, *[np.array(ids, np.int32) for ids in encoded]])
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[i : i + 10_000], add_special_tokens=False)]
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32)])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in encoded])])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +137,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, key: str = "do
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the files: ``doc_id``, ``start`` in the whole run of ids, ``n_tokens`` and ``ids_crc32``."""
     files = spark.read.schema("part int, doc_id long, place long, ids array<int>").orc(path)
-    rows = files.mapInArrow(_measure, "part int, doc_id long, place long, n_tokens long, ids_crc32 long")
+    # Both the sizes of the parts and the places in them need these few numbers a document.
+    rows = stored(files.mapInArrow(_measure, "part int, doc_id long, place long, n_tokens long, ids_crc32 long"))
     before = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("within", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
     # One row per part: its last document tells how many ids the part has.
