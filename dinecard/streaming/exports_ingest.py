@@ -11,12 +11,14 @@ listed files (with their bytes) and
 4. adds the batch's unreadable files to ``rejects/``,
 5. rewrites, whole, the hash buckets of the transaction table (``table/``) that
    hold an account whose choice changed, from ``records/`` and ``choice/``;
-   buckets of other accounts are untouched.
+   buckets of other accounts are untouched,
+6. marks the batch as finished (``done/``).
 
 Everything batch *n* writes sits under ``batch_id=n`` (or is a full rewrite of a
 bucket derived from those logs), and batch *n* reads only batches before it, so
 processing a batch twice, or restarting after a stop at any point, leaves the
-same tables.
+same tables.  The number of a batch comes from the finished ones: files of a
+batch that was stopped count as not seen, and are given again with the next call.
 """
 
 from __future__ import annotations
@@ -64,9 +66,15 @@ class IncrementalExportIngest:
             return None
         return choice.groupBy("account_id").agg(F.max_by("export_id", "batch_id").alias("export_id"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch of landed files; safe to repeat with the same ``batch_id``."""
+    def next_batch(self) -> int:
+        """The number after the last finished batch."""
+        done = self._read("done")
+        return 0 if done is None else done.agg(F.max("batch_id")).first()[0] + 1
+
+    def process(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Apply one batch of landed files, as the next one unless ``batch_id`` says which to repeat."""
         cfg = self.cfg
+        batch_id = self.next_batch() if batch_id is None else batch_id
         seen = self._before("files", batch_id)
         fresh = batch if seen is None else batch.join(seen.select("export_id"), "export_id", "left_anti")
         fresh = fresh.persist()
@@ -91,6 +99,7 @@ class IncrementalExportIngest:
             self._write(exports.export_rejects(fresh, cfg, grid), "rejects", batch_id)
 
             self._rebuild_buckets(changed.select("account_id"), batch_id)
+            self._write(fresh.agg(F.count(F.lit(1)).alias("n_files")), "done", batch_id)
             changed.unpersist()
         finally:
             fresh.unpersist()
@@ -108,16 +117,17 @@ class IncrementalExportIngest:
             .partitionBy("bucket")
             .parquet(f"{self.out}/table")
         )
+        # Overwriting by partition leaves buckets alone that have no rows any more.
+        emptied = buckets.join(rows.select("bucket").distinct(), "bucket", "left_anti").collect()
+        for (bucket,) in emptied:
+            rows.drop("bucket").limit(0).write.mode("overwrite").parquet(f"{self.out}/table/bucket={bucket}")
 
     def transactions(self) -> DataFrame:
         """The current transaction table: each account's rows from its chosen export."""
         table = self._read("table")
-        choice = self._read("choice")
-        if table is None or choice is None:
+        if table is None:
             return self.spark.createDataFrame([], "account_id long, export_id long, txn_id long, txn_time timestamp_ntz, event string, location string, amount decimal(18,2)")
-        current = self._current_choice(choice)
-        # A bucket left with no rows is not rewritten, so rows are kept only for current choices.
-        return table.drop("bucket").join(current, ["account_id", "export_id"], "left_semi")
+        return table.drop("bucket")
 
     def rejects(self) -> DataFrame:
         """Every file seen so far that cannot be read."""

@@ -66,6 +66,7 @@ class LedgerStream:
     ``out_dir`` holds ``clean/``, ``keys/``, ``place_deltas/``, ``meals/`` and the
     stream's ``_checkpoint``; it should be a shared folder (for instance under
     ``spark.checkpoint.dir``) so that lost executors and restarts find it.
+    A micro-batch takes ``files_per_trigger`` files, or all that have landed if it is None.
     """
 
     def __init__(
@@ -74,7 +75,7 @@ class LedgerStream:
         landing_dir: str,
         out_dir: str,
         cfg: ReportConfig = DEFAULT_CONFIG,
-        files_per_trigger: int = 1,
+        files_per_trigger: int | None = 1,
     ):
         self.spark = spark
         self.landing_dir = landing_dir
@@ -86,11 +87,10 @@ class LedgerStream:
 
     def start(self, available_now: bool = True) -> StreamingQuery:
         """Start the stream; with ``available_now`` it processes what has landed and stops."""
-        source = (
-            self.spark.readStream.schema(LEDGER_SCHEMA)
-            .option("maxFilesPerTrigger", self.files_per_trigger)
-            .parquet(self.landing_dir)
-        )
+        reader = self.spark.readStream.schema(LEDGER_SCHEMA)
+        if self.files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
+        source = reader.parquet(self.landing_dir)
         writer = source.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", f"{self.out}/_checkpoint"
         )
@@ -114,8 +114,9 @@ class LedgerStream:
 
     def _write(self, df: DataFrame, name: str, batch_id: int, partition_by: str | None = None) -> None:
         if partition_by:
-            # One file per date and batch, not one per date and task.
-            writer = df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by)
+            # A batch is mostly one month: rebalancing splits a large month over tasks and
+            # keeps a small one in a single file.
+            writer = df.hint("rebalance", F.col(partition_by)).write.mode("overwrite").partitionBy(partition_by)
         else:
             writer = df.write.mode("overwrite")
         writer.parquet(f"{self.out}/{name}/batch_id={batch_id}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from dinecard.operators import cleaning, meals, spending
@@ -60,3 +61,41 @@ def test_incremental_export_ingest_replaces_an_account_when_its_choice_changes(s
     ingest.process(rest, 1)
     assert rows(ingest.transactions()) == rows(exports.ingest_exports(files))
     assert {r["export_id"] for r in ingest.rejects().collect()} == {4, 5, 6, 7, 9, 11, 12}
+
+
+def test_an_unreadable_new_choice_clears_the_account_from_the_table(spark, scratch_dir):
+    schema = "export_id long, account_id long, path string, modified_at timestamp_ntz, content binary"
+    day = dt.datetime(2025, 1, 1)
+    good = next(f for f in FILES if f[0] == 1)
+    files = spark.createDataFrame(
+        [(1, 10, "a.csv", day, good[4]), (2, 10, "b.csv", day + dt.timedelta(days=1), b"no header here\n")], schema
+    ).withColumn("size_bytes", F.length("content").cast("long"))
+    ingest = IncrementalExportIngest(spark, f"{scratch_dir}/out", buckets=4)
+    ingest.process(files.where("export_id = 1"))
+    assert ingest.transactions().count() > 0
+    # A new object stands for a restart: it goes on after the batches that are finished.
+    again = IncrementalExportIngest(spark, f"{scratch_dir}/out", buckets=4)
+    assert again.next_batch() == 1
+    again.process(files.where("export_id = 2"))
+    assert spark.read.parquet(f"{scratch_dir}/out/table").count() == 0
+    assert rows(again.transactions()) == rows(exports.ingest_exports(files)) == []
+
+
+@pytest.mark.parametrize("step", ["files", "choice", "records", "rejects", "done"])
+def test_a_batch_stopped_after_any_write_is_taken_up_again(spark, scratch_dir, monkeypatch, step):
+    schema = "export_id long, account_id long, path string, modified_at timestamp_ntz, content binary"
+    files = spark.createDataFrame(FILES, schema).withColumn("size_bytes", F.length("content").cast("long"))
+    ingest = IncrementalExportIngest(spark, f"{scratch_dir}/out", buckets=2)
+    write = ingest._write
+
+    def stop(df, name, batch_id):
+        write(df, name, batch_id)
+        if name == step:
+            raise InterruptedError(name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "_write", stop)
+        with pytest.raises(InterruptedError):
+            ingest.process(files)
+    ingest.process(files)
+    assert rows(ingest.transactions()) == rows(exports.ingest_exports(files))
