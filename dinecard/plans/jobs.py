@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dinecard.config import DEFAULT_CONFIG, ReportConfig
 from dinecard.functions.clock import clock_label, clock_minutes, minute_of_day
-from dinecard.operators import cleaning, extremes, fleet, meals, places, spending
+from dinecard.operators import cleaning, extremes, fleet, meals, places, reconciliation, spending
 from dinecard.plans import ingest, report
 from dinecard.plans.report_base import ReportBase
 from dinecard.session import run_folder
@@ -271,6 +271,17 @@ def meal_attendance_by_campus(spark: SparkSession, tables_dir: str) -> DataFrame
     return fleet.meal_attendance_by_campus(meals.meal_attendance(b.meals, b.cfg), b.accounts)
 
 
+def meal_avg_by_holder_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _base(spark, tables_dir)
+    return fleet.meal_avg_by_holder_type(b.period_stats, b.accounts)
+
+
+def peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _base(spark, tables_dir)
+    totals = spending.yearly_total(b.year_rows, b.cfg)
+    return fleet.peer_comparison(totals, meals.meal_counts_of(b.period_stats), b.accounts, b.cfg)
+
+
 
 # ---- statement exports -----------------------------------------------------
 
@@ -309,6 +320,11 @@ def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.write_export_ingest(spark, tables_dir, run_folder(spark, "exports"))["transactions"]
 
 
+def reconcile_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions on which the accounts' statement files and the ledger disagree."""
+    return reconciliation.reconcile_statements(ingest_exports(spark, tables_dir), _base(spark, tables_dir).clean)
+
+
 # ---- whole report ----------------------------------------------------------
 
 

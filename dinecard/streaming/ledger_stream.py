@@ -179,6 +179,10 @@ class LedgerStream:
         )
         return rank_by_measure(totals, "total_amount")
 
+    def location_shares(self) -> DataFrame:
+        """Each account's place shares, small places merged, from its current totals."""
+        return spending.location_shares(self.location_totals())
+
     def meal_counts(self) -> DataFrame:
         """Meals per account and period, four rows per account with a meal."""
         recorded = self.spark.read.parquet(f"{self.out}/meals").drop("batch_id", "meal_month")
