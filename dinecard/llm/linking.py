@@ -3,10 +3,10 @@
 A *band* is a key that similar items share with high probability.  Items that
 share one are only candidates: every link is confirmed on the full texts.  Many
 items can share a band, so pairs are never listed group by group in full.  Each
-band first compares its members with one centre, the member that collides with
-the most others.  Members of one connected group need no more comparisons among
-themselves; what is left over is compared in later passes until no two members
-of a band are both unconnected and uncompared.
+item is first compared with one centre, a member of its bands that collides with
+many others.  Members of one connected group need no more comparisons among
+themselves.  Bands that still hold several groups are then compared in blocks:
+what lies outside a band's main group with everything in the band.
 """
 
 from __future__ import annotations
@@ -14,15 +14,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinecard.session import stored
 
-# Passes that compare each band with one centre before the rest is compared item by item.
-CENTRES = 3
-# Members of a band that are compared in one run of rows with those outside its main group.
-SHARE = 4096
+# Shingles that one side of a block of comparisons holds, about.
+BLOCK = 1 << 18
 # Partners of one centre that are compared in the same run of rows.
 PARTNERS = 64
 
@@ -69,55 +67,63 @@ def shared_bands(bands: DataFrame) -> DataFrame:
     return bands.join(sizes, "band")
 
 
+def centre_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs (``id``, ``centre``): each item with the centres of its bands.
+
+    A band's centre is the member that collides with the most items over all bands.
+    """
+    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    heaviest = F.max(F.struct("weight", (-F.col("id")).alias("key")))["key"]
+    centres = members.join(weights, "id").groupBy("band").agg((-heaviest).alias("centre"))
+    return members.join(centres, "band").where("id <> centre").select("id", "centre").distinct()
+
+
+def open_blocks(members: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """What is left to compare: rows (``main``, ``row``, ``column``, ``id``, ``group``, ``outside``).
+
+    Bands that hold several ``groups`` are gathered by their main group.  Its items
+    form the columns of a grid and those outside it the rows, dealt out so that no
+    side of a block has many more than BLOCK shingles (``sizes``: ``id``,
+    ``n_shingles``).  In a block, rows that are ``outside`` are to be compared with
+    the others.
+    """
+    grouped = members.join(groups.toDF("id", "component"), "id", "left")
+    grouped = stored(grouped.select("band", "id", F.coalesce("component", "id").alias("group")))
+    counts = grouped.groupBy("band", "group").agg(F.count(F.lit(1)).alias("size"))
+    largest = F.max(F.struct("size", (-F.col("group")).alias("key")))["key"]
+    mains = counts.groupBy("band").agg((-largest).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    rest = grouped.join(mains, "band").select("main", "id", "group").distinct().join(sizes, "id")
+    rest = stored(rest.withColumn("outside", F.col("group") != F.col("main")))
+    grid = rest.groupBy("main").agg(
+        F.ceil(F.sum(F.when(F.col("outside"), F.col("n_shingles"))) / BLOCK).cast("int").alias("rows"),
+        F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("columns"),
+    )
+    dealt = rest.join(grid, "main")
+
+    def one(n: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+
+    def each(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    outside = dealt.where("outside").select("main", one("rows").alias("row"), each("columns").alias("column"), "id", "group", "outside")
+    return outside.union(dealt.select("main", each("rows").alias("row"), one("columns").alias("column"), "id", "group", F.lit(False)))
+
+
 def connect(
-    bands: DataFrame, confirm: Callable[[DataFrame], DataFrame], compare: Callable[[DataFrame], DataFrame]
+    members: DataFrame, sizes: DataFrame, confirm: Callable[[DataFrame], DataFrame], compare: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Groups of items linked through shared bands, as (``node``, ``component``).
 
-    ``bands`` holds distinct (``band``, ``id``).  ``confirm`` gets distinct candidate
-    pairs (``id``, ``centre``) and returns those that are truly linked.  ``compare``
-    finds the candidates among rows (``band``, ``part``, ``id``, ``group``, ``outside``):
-    each item outside its band's main group with the band's items of other groups.
-    Items without a link are not in the result.
+    ``members`` comes from :func:`shared_bands`.  ``confirm`` gets the pairs of
+    :func:`centre_pairs` and returns true links (``id``, ``centre``), of each item
+    at least one where it has any; ``compare`` returns all true links between the
+    groups in the blocks of :func:`open_blocks`.  Items without a link are not in
+    the result.
     """
-    members = stored(shared_bands(bands))
-    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
-    members = stored(members.join(weights, "id"))
-    links, groups = None, None
-    for place in range(CENTRES):
-        # The first centre is the member that collides most, the next ones are any
-        # in bands that still hold several groups; each pass leaves fewer of those.
-        if groups is None:
-            open_bands = members.withColumn("group", F.col("id"))
-        else:
-            grouped = members.join(groups.toDF("id", "component"), "id", "left")
-            grouped = stored(grouped.withColumn("group", F.coalesce("component", "id")).drop("component"))
-            mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-            open_bands = stored(grouped.join(mixed.select("band"), "band"))
-            if open_bands.isEmpty():
-                return groups
-        order = F.xxhash64("id", F.lit(place)) if place else -F.col("weight")
-        first = open_bands.groupBy("band").agg(F.min(F.struct(order.alias("order"), "id", "group")).alias("c"))
-        first = first.select("band", F.col("c.id").alias("centre"), F.col("c.group").alias("own"))
-        pairs = open_bands.join(first, "band").where("group <> own").select("id", "centre").distinct()
-        found = stored(confirm(stored(pairs))).toDF("a", "b")
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
-
-    # What is still in several groups is compared item by item, the smaller side
-    # of each band with everything outside its own group.
-    grouped = members.join(groups.toDF("id", "component"), "id", "left")
-    grouped = stored(grouped.select("band", "id", "n", F.coalesce("component", "id").alias("group")))
-    sizes = grouped.groupBy("band", "group").agg(F.count(F.lit(1)).alias("size"))
-    main = sizes.groupBy("band").agg(F.max(F.struct("size", "group"))["group"].alias("main"), F.count(F.lit(1)).alias("groups"))
-    rest = stored(grouped.join(main.where("groups > 1"), "band").withColumn("parts", F.ceil(F.col("n") / SHARE).cast("int")))
-    if rest.isEmpty():
-        return groups
-    outside = rest.where("group <> main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    inside = rest.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    columns = ["band", "part", "id", "group"]
-    rows = outside.select(*columns, F.lit(True).alias("outside")).union(inside.select(*columns, F.lit(False)))
-    more = stored(confirm(stored(compare(rows).distinct()))).toDF("a", "b")
+    links = stored(confirm(centre_pairs(members))).toDF("a", "b")
+    groups = components(links)
+    more = stored(compare(open_blocks(members, groups, sizes))).toDF("a", "b")
     return groups if more.isEmpty() else components(links.unionByName(more))
 
 

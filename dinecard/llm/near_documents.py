@@ -5,8 +5,9 @@ dealt into REGISTERS buckets, and of each bucket's smallest hash only its number
 of leading zeros and the next MANTISSA_BITS bits are stored: two bytes a
 register.  Runs of equal registers (bands) propose candidates, the share of equal
 registers estimates their similarity, less what unrelated registers match by
-chance, and the pairs that come near the threshold are confirmed on their full
-shingle sets.  Links make groups by union-find.
+chance, and each document's likeliest pair is confirmed on full shingle sets.
+Links make groups by union-find.  Documents that share a band and are still in
+different groups are then compared on their full sets.
 
 Documents with equal sets form one class first, and only its smallest id takes
 part in the search, so a text copied any number of times costs one sketch there.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from dinecard.llm.frames import SPACES, read_table
 from dinecard.llm.hashing import character_sets, mix, seeds, shingle_sets, text_chunks, word_hashes
-from dinecard.llm.linking import confirmed_pairs, connect
+from dinecard.llm.linking import confirmed_pairs, connect, shared_bands
 from dinecard.session import stored
 
 BUCKET_BITS = 7
@@ -36,8 +37,6 @@ REGISTERS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 # Registers to a band.  At similarity 0.8 all 32 bands miss once in 20 million pairs.
 BAND = 4
-# The low bits of a band's key say which of the bands it is.
-SLOT_MASK = REGISTERS // BAND - 1
 # Candidates are confirmed down to this many standard errors below the threshold.
 SLACK = 4
 
@@ -135,47 +134,59 @@ def _least(percent: int) -> float:
 
 
 def _near(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Of candidate pairs with both sketches, those estimated near the threshold."""
+    """Of candidate pairs with both sketches, those estimated near the threshold, with the estimate."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 n_a, n_b = (batch.column(i).to_numpy().astype(float) for i in (2, 3))
-                near = similarity(_registers(batch.column(4)), _registers(batch.column(5)), n_a, n_b) >= _least(percent)
-                yield batch.select([0, 1]).filter(pa.array(near))
+                estimate = similarity(_registers(batch.column(4)), _registers(batch.column(5)), n_a, n_b)
+                found = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(estimate)], ["id", "centre", "estimate"])
+                yield found.filter(pa.array(estimate >= _least(percent)))
 
     return run
 
 
-def _near_outsiders(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of a band's outsiders, which come first, with its rows of other groups.
+class _Outsiders:
+    """Shingle sets of a block's outsiders, which a further set is compared with all at once."""
 
-    A pair that shares several bands is reported in the first of them only.
-    """
+    def __init__(self, ids: list[int], groups: list[int], sets: list[np.ndarray]) -> None:
+        self.ids, self.groups = np.array(ids), np.array(groups)
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.known, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self.marks = np.zeros(len(self.known), np.uint8)
+
+    def linked(self, other: np.ndarray, group: int, percent: int) -> np.ndarray:
+        """Ids of those in other groups with 100 * |both| >= percent * |either|."""
+        at = np.minimum(np.searchsorted(self.known, other), len(self.known) - 1)
+        at = at[self.known[at] == other]
+        self.marks[at] = 1
+        both = np.add.reduceat(self.marks[self.codes], self.starts, dtype=np.int64)
+        self.marks[at] = 0
+        return self.ids[(100 * both >= percent * (self.sizes + len(other) - both)) & (self.groups != group)]
+
+
+def _linked_outsiders(shingles: Shingler, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """True links of each block's outsiders, which come first, with its rows of other groups."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, outsiders = None, []
+        current, held, outsiders = None, ([], [], []), None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            band, part, ids, group, outside, n = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
-            registers = _registers(batch.column(6))
-            pairs = []
-            for i in range(batch.num_rows):
-                if (band[i], part[i]) != current:
-                    current, outsiders, table = (band[i], part[i]), [], None
-                if outside[i]:
-                    outsiders.append((ids[i], group[i], n[i], registers[i]))
-                    table = None
-                    continue
-                if table is None:
-                    table = [np.array(column) for column in zip(*outsiders, strict=True)]
-                equal = table[3] == registers[i]
-                likely = (equal.mean(axis=1) >= _least(percent)) & (table[1] != group[i])
-                if likely.any():
-                    first = equal[likely].reshape(-1, REGISTERS // BAND, BAND).all(axis=2).argmax(axis=1)
-                    pairs += [(min(x, ids[i]), max(x, ids[i])) for x in table[0][likely][first == (band[i] & SLOT_MASK)]]
-            yield pa.RecordBatch.from_arrays([pa.array([int(p[k]) for p in pairs], pa.int64()) for k in (0, 1)], ["id", "centre"])
+            *block, ids, groups, outside = (batch.column(i).to_pylist() for i in range(6))
+            blocks = list(zip(*block, strict=True))
+            found = []
+            for row, data, offsets in text_chunks(batch.column(6)):
+                for i, own in enumerate(shingles(data, offsets), row):
+                    if blocks[i] != current:
+                        current, held, outsiders = blocks[i], ([], [], []), None
+                    if outside[i]:
+                        for column, value in zip(held, (ids[i], groups[i], own), strict=True):
+                            column.append(value)
+                        continue
+                    outsiders = outsiders or _Outsiders(*held)
+                    found += [(ids[i], int(x)) for x in outsiders.linked(own, groups[i], percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["id", "centre"])
 
     return run
 
@@ -205,32 +216,30 @@ def _linked(shingles: Shingler, percent: int) -> Callable[[Iterator[pa.RecordBat
 
 def _groups(classes: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
     """Groups (``node``, ``component``) of sketched ``classes``, confirmed on their ``texts``."""
-    band_bytes = 2 * BAND
-    bands = classes.select(
-        "id",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
-                lambda i: F.xxhash64(F.substring("sketch", i * band_bytes + 1, F.lit(band_bytes)))
-                .bitwiseAND(F.lit(~SLOT_MASK)).bitwiseOR(i.cast("long")),
-            )
-        ).alias("band"),
-    )
+    width = 2 * BAND
+    places = F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1))
+    keys = F.transform(places, lambda i: F.xxhash64(i, F.substring("sketch", i * width + 1, F.lit(width))))
+    members = stored(shared_bands(classes.select("id", F.explode(keys).alias("band"))))
+    # Only these few texts and sketches take part in what follows.
+    shared = stored(members.select("id").distinct())
+    texts = stored(texts.join(shared, "id", "left_semi"))
+    sketches = stored(classes.select("id", "n_shingles", "sketch").join(shared, "id", "left_semi"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        a = classes.select("id", F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"))
-        b = classes.select(F.col("id").alias("centre"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))
+        a = sketches.toDF("id", "n_a", "sketch_a")
+        b = sketches.toDF("centre", "n_b", "sketch_b")
         both = pairs.join(a, "id").join(b, "centre").select("id", "centre", "n_a", "n_b", "sketch_a", "sketch_b")
-        near = stored(both.mapInArrow(_near(percent), "id long, centre long"))
-        return confirmed_pairs(near, texts, _linked(shingles, percent))
+        near = both.mapInArrow(_near(percent), "id long, centre long, estimate double")
+        likeliest = near.groupBy("id").agg(F.max(F.struct("estimate", "centre"))["centre"].alias("centre"))
+        return confirmed_pairs(stored(likeliest), texts, _linked(shingles, percent))
 
-    def compare(rows: DataFrame) -> DataFrame:
-        full = rows.join(classes.select("id", "n_shingles", "sketch"), "id")
-        full = full.select("band", "part", "id", "group", "outside", "n_shingles", "sketch")
-        runs = full.repartition("band", "part").sortWithinPartitions("band", "part", F.desc("outside"))
-        return runs.mapInArrow(_near_outsiders(percent), "id long, centre long")
+    def compare(blocks: DataFrame) -> DataFrame:
+        place = ["main", "row", "column"]
+        rows = blocks.join(texts, "id").select(*place, "id", "group", "outside", "text")
+        runs = rows.repartition(*place).sortWithinPartitions(*place, F.desc("outside"))
+        return runs.mapInArrow(_linked_outsiders(shingles, percent), "id long, centre long")
 
-    return connect(bands, confirm, compare)
+    return connect(members, sketches.select("id", "n_shingles"), confirm, compare)
 
 
 def linked_texts(texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
