@@ -184,6 +184,8 @@ def _linked_outsiders(shingles: Shingler, percent: int) -> Callable[[Iterator[pa
                         for column, value in zip(held, (ids[i], groups[i], own), strict=True):
                             column.append(value)
                         continue
+                    if not held[0]:  # outsiders are dealt by hash, so a block can be without any
+                        continue
                     outsiders = outsiders or _Outsiders(*held)
                     found += [(ids[i], int(x)) for x in outsiders.linked(own, groups[i], percent)]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["id", "centre"])

@@ -13,7 +13,7 @@ import numpy as np
 from corpus import documents, prose, texts, words
 
 import corpus_pipeline
-from dinecard.llm import language_model, mixing, near_documents, near_lines, token_files, toxicity, web_archive
+from dinecard.llm import language_model, linking, mixing, near_documents, near_lines, token_files, toxicity, web_archive
 from dinecard.llm.linking import components
 
 
@@ -46,6 +46,19 @@ def test_near_documents_match_all_pairs(spark):
     assert near_documents.near_groups(docs.where("false")).count() == 0
 
 
+def test_texts_larger_than_a_block_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK", 50)
+    base = prose(7, 400).split()
+    rows = [" ".join(f"{w}{k}" if k and i % 20 == k else w for i, w in enumerate(base)) for k in range(4)]
+    rows.append(" ".join("other" if i % 20 == 1 else w for i, w in enumerate(base[:390])))
+    sets = {3 * i + 1: frozenset(zip(text.split(), text.split()[1:], strict=False)) for i, text in enumerate(rows)}
+    got = near_documents.near_groups(documents(spark, rows), width=2, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in got} == groups_of(sets)
+    # Alike enough to share bands, too different to be linked: one outsider for many rows of blocks.
+    apart = near_documents.near_groups(documents(spark, rows[1:3]), width=2, percent=95).collect()
+    assert {r.doc_id: r.component_id for r in apart} == {1: 1, 4: 4}
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     both, a, b = (np.unique(rng.integers(0, 2**63, n).astype(np.uint64)) for n in (8000, 1000, 1000))
