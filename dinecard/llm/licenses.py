@@ -2,7 +2,7 @@
 
 A text is reduced to its words (ASCII letters lower-cased).  Patterns are
 regular expressions over those words, separated by single spaces, and each is
-filed under the one word it starts with.  Work is gated twice: only texts that
+filed under every word it can start with.  Work is gated twice: only texts that
 contain one of a few telling strings are cut into words, and at each word only
 the patterns filed under it are tried.
 
@@ -21,6 +21,7 @@ columns of the input are ignored.
 
 from __future__ import annotations
 
+import re
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +39,9 @@ BASE_PHRASES = (
     ("mit license", "mit"),
 )
 
-# Every signature's text contains at least one of these.
-TELLING = ("licen", "gpl", "cc", "creative commons", "wtfpl", "public domain", "spdx")
+# Every signature's text contains at least one of these.  They are parts of single
+# words, as any marks or line ends can stand between two words.
+TELLING = ("licen", "gpl", "cc", "commons", "wtfpl", "dedication", "spdx", "clause")
 
 # How a license is named, and the versions it has: label, name pattern, versions.
 FAMILIES = (
@@ -107,6 +109,8 @@ CC_TERMS = {
     "by": "",
 }
 CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+# A pattern's parts: groups (with groups inside), sets of letters and single characters, each with its question mark.
+_PARTS = re.compile(r"(\(\?:(?:[^()]|\([^()]*\))*\)|\[[a-z]+\]|.)(\?)?")
 # Words looked at from a signature's first word on.
 SPAN = 16
 
@@ -141,11 +145,18 @@ def signatures() -> list[tuple[str, str, float]]:
 
 
 def _first_words(pattern: str) -> list[str]:
-    """The words that a signature can start with."""
-    if pattern.startswith("(?:"):
-        return pattern[3 : pattern.index(")")].split("|")
-    first = pattern.split(" ")[0].split("(")[0]
-    return [first.replace("[cs]", c) for c in "cs"] if "[cs]" in first else [first]
+    """The words that a signature can start with: all readings of its pattern up to the first space."""
+    words, begun = set(), {""}
+    for part, optional in _PARTS.findall(pattern):
+        choices = part[3:-1].split("|") if part.startswith("(?:") else list(part.strip("[]"))
+        if optional:
+            choices.append("")
+        longer = {start + choice for start in begun for choice in choices}
+        words |= {w.split(" ")[0] for w in longer if " " in w}
+        begun = {w for w in longer if " " not in w}
+        if not begun:
+            break
+    return sorted(words | begun)
 
 
 def _rule_book() -> Column:

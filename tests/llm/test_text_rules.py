@@ -53,6 +53,16 @@ def test_license_labels_places_and_overlaps(spark):
     assert len(licenses.signatures()) > 200
 
 
+def test_license_names_joined_with_their_versions(spark):
+    cases = {
+        "under GPLv2": "gpl-2", "GPLv3+": "gpl-3", "gpl3": "gpl-3", "LGPLv2.1 only": "lgpl-2.1", "LGPL21": "lgpl-2.1", "the AGPLv3": "agpl-3",
+        "WTFPLv2": "wtfpl-2", "BSD 3-Clause": "bsd-3-clause", "Creative\nCommons Attribution 4.0": "cc-by-4.0", "Unlicence": "unlicense",
+        "New BSD License": "bsd", "GPLv4": "",
+    }
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(documents(spark, list(cases))).collect()}
+    assert [got[3 * i + 1] for i in range(len(cases))] == list(cases.values())
+
+
 def test_benchmark_passages_match_a_plain_search(spark, monkeypatch):
     passage = prose(1, 120)
     items = [(1, passage), (2, prose(50, 40)), (3, "two words"), (4, None), (5, ""), (6, prose(50, 40))]
