@@ -29,9 +29,12 @@ from dinecard.llm.frames import read_table
 from dinecard.session import stored
 
 # Labelled texts that are learnt from at most, picked by a hash of their ids.
-SAMPLE = 20_000
+SAMPLE = 30_000
 # N-grams kept for the model: those that tell most, by count and ratio.
-FEATURES = 1_500
+FEATURES = 6_000
+# How the numbers of a text's n-grams are packed for the fit, and how many texts it unpacks at a time.
+PACKED = np.dtype(np.uint16)
+BATCH = 500
 LENGTHS = (3, 4, 5, 6)
 # Distinct words whose features a task remembers.
 WORDS = 300_000
@@ -85,18 +88,32 @@ def _features(known: dict[str, int]) -> Callable[[str | None], list[int]]:
     return find
 
 
-def _fit(grams: pa.ListArray, labels: np.ndarray, ratios: np.ndarray, passes: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression over present features, each with its ratio as value; both labels weigh the same."""
-    row = np.repeat(np.arange(len(grams), dtype=np.int32), np.diff(grams.offsets.to_numpy()))
-    column = grams.flatten().to_numpy()
-    value = ratios[column].astype(np.float32)
+def _batches(grams: list[bytes]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Packed features of BATCH texts at a time: their rows, all their features, and each text's number of them."""
+    for first in range(0, len(grams), BATCH):
+        rows = slice(first, first + BATCH)
+        yield rows, np.frombuffer(b"".join(grams[rows]), PACKED), np.array([len(g) for g in grams[rows]]) // PACKED.itemsize
+
+
+def _fit(grams: list[bytes], labels: np.ndarray, ratios: np.ndarray, passes: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Logistic regression over present features, each with its ratio as value; both labels weigh the same.
+
+    Features stay packed, and a pass unpacks one batch of texts at a time, so
+    memory hardly grows beyond the packed sample.
+    """
     share = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (labels == 0).sum())
     weights, intercept = np.zeros(len(ratios)), 0.0
     momentum, spread = np.zeros(len(ratios) + 1), np.zeros(len(ratios) + 1)
     for step in range(1, passes + 1):
-        margin = np.bincount(row, value * weights[column], len(grams)) + intercept
-        error = share * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels)
-        slope = np.append(np.bincount(column, value * error[row], len(ratios)) + penalty * weights, error.sum())
+        scaled, slope = weights * ratios, np.zeros(len(ratios) + 1)
+        for rows, columns, sizes in _batches(grams):
+            margin, filled = np.full(len(sizes), intercept), sizes > 0
+            if len(columns):
+                margin[filled] += np.add.reduceat(scaled[columns], (np.cumsum(sizes) - sizes)[filled])
+            error = share[rows] * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[rows])
+            slope[:-1] += np.bincount(columns, np.repeat(error, sizes), len(ratios))
+            slope[-1] += error.sum()
+        slope[:-1] = ratios * slope[:-1] + penalty * weights
         momentum = 0.9 * momentum + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
         move = 0.05 * momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)
@@ -126,12 +143,11 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = _features(known)
         for batch in batches:
-            found = pa.array([find(t) for t in batch.column(0).to_pylist()], pa.list_(pa.int32()))
+            found = pa.array([np.array(find(t), PACKED).tobytes() for t in batch.column(0).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([found, batch.column(1)], ["grams", "label"])
 
-    sample = texts.mapInArrow(rows, "grams array<int>, label int").toArrow()
-    found, marks = sample.column("grams").combine_chunks(), sample.column("label").to_numpy()
-    weights, intercept = _fit(found, marks, np.array([r["ratio"] for r in top]))
+    sample = texts.mapInArrow(rows, "grams binary, label int").toArrow()
+    weights, intercept = _fit(sample.column("grams").to_pylist(), sample.column("label").to_numpy(), np.array([r["ratio"] for r in top]))
     return Model({r["gram"]: float(w) for r, w in zip(top, weights, strict=True)}, intercept)
 
 

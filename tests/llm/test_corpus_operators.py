@@ -151,6 +151,18 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert sum(r.predicted == r.toxic for r in marked) >= 0.9 * len(marked)
 
 
+def test_toxicity_knows_rare_telling_words(spark):
+    # Made-up words stand in for the telling ones: 50 common words have over 2,000 n-grams before those of the rare ones.
+    rng = random.Random(4)
+    common, rare = (["".join(rng.choices("bcdfghjkpqwxyz", k=12)) for _ in range(n)] for n in (50, 10))
+    toxic = [" ".join([prose(i, 30), *rng.sample(common, 25), *[rare[i % 10]] * (i < 100)]) for i in range(200)]
+    clean = [prose(i, 30) for i in range(200)]
+    docs = spark.createDataFrame([(i, t, int(i < 200)) for i, t in enumerate(toxic + clean)], "doc_id long, text string, toxic int")
+    new = spark.createDataFrame([(i, f"{prose(500 + i, 30)} {w}") for i, w in enumerate([*rare, ""])], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in toxicity.score(new, toxicity.train(docs.drop("toxic"), docs.drop("text"))).collect()}
+    assert got.pop(10) < 0.5 < min(got.values())
+
+
 def test_toxicity_of_odd_texts_and_without_labels(spark):
     docs = documents(spark)
     empty = spark.createDataFrame([], "doc_id long, toxic int")
