@@ -1,7 +1,10 @@
 """Near-duplicate lines by MinHash over character shingles.
 
 Lines of any document are compared as sets of their runs of WIDTH bytes, ASCII
-letters lower-cased.  Equal lines are one item first.  Signatures of the others
+letters lower-cased.  One changed character changes WIDTH runs, too many for a
+short line to stay similar, so lines of up to SHORT bytes are also compared by
+their runs of SHORT_WIDTH bytes: from 29 bytes on, lines that differ in any one
+byte are linked.  Equal lines are one item first.  Signatures of the others
 propose candidates through shared bands, which are confirmed by exact Jaccard
 similarity, and union-find makes groups.  Of each group one line stays: the first
 in order of document and line number.
@@ -18,11 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinecard.llm.frames import read_table
+from dinecard.llm.linking import components
 from dinecard.llm.near_documents import character_shingles, linked_texts
 from dinecard.session import stored
 
 WIDTH = 8
 PERCENT = 80
+# Lines that are also compared by shorter runs, in bytes.  Longer ones would share
+# most short runs with unrelated lines.
+SHORT, SHORT_WIDTH = 100, 3
+# Registers to a band for short runs.  At similarity 0.8 all 25 bands miss once in 20,000 pairs.
+SHORT_BAND = 5
 # Line numbers of a document fit into this many bits of a line's id.
 LINE_BITS = 24
 
@@ -39,7 +48,11 @@ def duplicate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     number = F.shiftleft(F.col("id"), LINE_BITS) + F.col("line")
     kept = firsts.select(F.col("id").alias("first_id"), F.col("line").alias("first_line"))
     items = lines.join(kept, (F.col("id") == F.col("first_id")) & (F.col("line") == F.col("first_line")), "left_semi")
-    groups = linked_texts(items.select(number.alias("id"), "text"), character_shingles(WIDTH), percent)
+    items = stored(items.select(number.alias("id"), "text"))
+    long_runs = linked_texts(items, character_shingles(WIDTH), percent)
+    short = items.where(F.octet_length("text") <= SHORT)
+    short_runs = linked_texts(short, character_shingles(SHORT_WIDTH), percent, SHORT_BAND)
+    groups = components(long_runs.unionByName(short_runs).toDF("a", "b"))
 
     tops = firsts.withColumn("node", number).join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("top")

@@ -83,6 +83,15 @@ def test_near_lines_leave_one_of_each_group(spark):
     assert got == {1: (rows[0], 0), 4: ("---", 2), 7: (None, 0), 10: ("", 0), 13: (rows[4], 0)}
 
 
+def test_short_lines_that_differ_inside_are_near(spark):
+    rows = [
+        "Page 3 of 12 - Annual report of the board\nPrinted on 4 May 2021 in Geneva", "Page 7 of 12 - Annual report of the board",
+        "Printed on 9 May 2021 in Geneva\nPrinted by hand on old paper", "Minutes of the annual meeting",
+    ]
+    removed = near_lines.duplicate_lines(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.line, r.kept_id, r.kept_line) for r in removed} == {(4, 0, 1, 0), (7, 0, 1, 1)}
+
+
 def test_mix_meets_its_targets_and_repeats_itself(spark):
     rows = [prose(i, 20 + i % 50) for i in range(400)] + [None, ""]
     docs = documents(spark, rows)
