@@ -41,7 +41,12 @@ BASE_PHRASES = (
 
 # Every signature's text contains at least one of these.  They are parts of single
 # words, as any marks or line ends can stand between two words.
-TELLING = ("licen", "gpl", "cc", "commons", "wtfpl", "dedication", "spdx", "clause")
+TELLING = (
+    "licen", "gpl", "cc", "commons", "wtfpl", "dedication", "spdx", "clause",
+    "hereby", "permission", "compliance", "contained", "redistribution", "advertising", "misrepresented", "plainly", "unencumbered", "verbatim",
+    "warranties", "promote", "called", "openssl", "dedicated", "released", "placed", "stuff", "evil", "fuck", "remotely",
+    "textbook", "package", "hosted", "functionality", "jpeg", "library", "restriction",
+)
 
 # How a license is named, and the versions it has: label, name pattern, versions.
 FAMILIES = (
@@ -109,10 +114,65 @@ CC_TERMS = {
     "by": "",
 }
 CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+# What licenses say, for texts that don't name theirs: pattern, label, and how sure a match is.
+_USE = "permission to use copy modify and(?: or)? distribute this software"
+_ANY = "permission is hereby granted free of charge to any person"
+WORDINGS = (
+    (f"{_ANY} obtaining a copy of this software and associated documentation files", "mit", 0.9),
+    (f"{_ANY} or organi[sz]ation obtaining a copy of the software and accompanying documentation", "bsl", 0.9),
+    (f"{_ANY} obtaining a copy of the font software", "ofl", 0.9),
+    (f"{_ANY} obtaining a copy of(?: the)? unicode data files", "unicode", 0.9),
+    ("permission is hereby granted free of charge", "mit", 0.6),
+    ("deal in the software without restriction", "mit", 0.8),
+    ("deal with the software without restriction", "ncsa", 0.8),
+    ("except as contained in this notice the names? of", "x11", 0.7),
+    (f"{_USE} for any purpose with or without fee is hereby granted provided that", "isc", 0.9),
+    (f"{_USE} for any purpose with or without fee is hereby granted", "0bsd", 0.8),
+    (f"{_USE} for any purpose", "isc", 0.6),
+    (f"{_USE} and its documentation for any purpose(?: and)? without fee and without a written agreement is hereby granted", "postgresql", 0.9),
+    (f"{_USE} and its documentation", "hpnd", 0.8),
+    ("permission to use copy modify distribute and sell this software and its documentation", "hpnd", 0.8),
+    ("redistribution and use(?: of this software)? in source and binary forms(?: with or without modification(?: are permitted)?)?", "bsd", 0.8),
+    ("neither the names? of (?:[^ ]+ ){1,12}?contributors may be used to endorse or promote products", "bsd-3-clause", 0.9),
+    ("advertising materials mentioning features or use of this software must display the following acknowledge?ment", "bsd-4-clause", 0.9),
+    ("contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable", "apache-2.0", 0.9),
+    ("distributed on an as is basis without warranties or conditions of any kind", "apache-2.0", 0.7),
+    ("products derived from this software may not be called apache", "apache-1.1", 0.9),
+    ("products derived from this software may not be called php", "php", 0.9),
+    ("covered software is provided under this license on an as is basis", "mpl-2.0", 0.9),
+    ("covered code is provided under this license on an as is basis", "mpl-1.1", 0.8),
+    ("contributor hereby grants recipient a non exclusive worldwide royalty free", "epl", 0.7),
+    ("compliance with section 3 1 below and subject to third party intellectual property claims", "cddl", 0.8),
+    ("licensor hereby grants you a worldwide royalty free non exclusive sub licensable licen[cs]e", "eupl", 0.9),
+    ("licensor hereby grants you a worldwide royalty free non sublicensable non exclusive irrevocable licen[cs]e", "cc", 0.8),
+    ("licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use", "busl", 0.9),
+    ("everyone is permitted to copy and distribute verbatim copies of this license document", "gpl", 0.7),
+    ("everyone is permitted to copy and distribute verbatim or modified copies of this license document", "wtfpl", 0.9),
+    ("what the fuck you want to", "wtfpl", 0.7),
+    ("licenses for most software(?: and other practical works)? are designed to take away your freedom", "gpl", 0.8),
+    ("derivative of any portion of the library but is designed to work with the library", "lgpl", 0.8),
+    ("interacting with it remotely through a computer network", "agpl", 0.8),
+    ("manual textbook or other functional and useful document free in the sense of freedom", "gfdl", 0.9),
+    ("functionality of the program or a modified version available to third parties as a service", "sspl", 0.9),
+    ("provide the software to third parties as a hosted or managed service", "elastic-2.0", 0.9),
+    ("origin of this software must not be misrepresented", "zlib", 0.9),
+    ("altered source versions must be plainly marked as such", "zlib", 0.9),
+    ("unencumbered software released into the public domain", "unlicense", 0.9),
+    ("(?:released|placed) (?:into|in) the public domain", "public-domain", 0.7),
+    ("dedicated (?:the work )?to the public domain", "public-domain", 0.7),
+    ("affirmer hereby overtly fully permanently irrevocably and unconditionally waives", "cc0", 0.9),
+    ("psf hereby grants licensee a nonexclusive royalty free world wide licen[cs]e", "psf", 0.9),
+    ("software developed by the openssl project for use in the openssl toolkit", "openssl", 0.9),
+    ("retain this notice you can do whatever you want with this stuff", "beerware", 0.9),
+    ("shall be used for good not evil", "json", 0.9),
+    ("conditions under which a package may be copied", "artistic-1.0", 0.8),
+    ("terms under which a given free software package may be copied modified distributed", "artistic-2.0", 0.9),
+    ("based in part on the work of the independent jpeg group", "ijg", 0.9),
+)
 # A pattern's parts: groups (with groups inside), sets of letters and single characters, each with its question mark.
 _PARTS = re.compile(r"(\(\?:(?:[^()]|\([^()]*\))*\)|\[[a-z]+\]|.)(\?)?")
 # Words looked at from a signature's first word on.
-SPAN = 16
+SPAN = 32
 
 
 def signatures() -> list[tuple[str, str, float]]:
@@ -141,7 +201,7 @@ def signatures() -> list[tuple[str, str, float]]:
         ("spdx licen[cs]e identifier [^ ]+(?: [0-9]+)*", "spdx", 1.0),
     ]
     rules += [(name, label, 0.7) for label, name, _ in FAMILIES]
-    return rules
+    return [*rules, *WORDINGS]
 
 
 def _first_words(pattern: str) -> list[str]:

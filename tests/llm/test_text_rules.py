@@ -63,6 +63,21 @@ def test_license_names_joined_with_their_versions(spark):
     assert [got[3 * i + 1] for i in range(len(cases))] == list(cases.values())
 
 
+def test_license_wording_without_a_name(spark):
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    cases = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated\ndocumentation files": "mit",
+        "Permission is hereby granted, free of charge": "mit",
+        "Redistribution and use in source and binary\n * forms, with or without modification, are permitted": "bsd",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products": "bsd-3-clause",
+        f"{isc}, provided that the above copyright notice appears": "isc", f"{isc}.": "0bsd",
+        "The origin of this software must not be misrepresented": "zlib", "Permission to enter is granted": "",
+    }
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(documents(spark, list(cases))).collect()}
+    assert [got[3 * i + 1] for i in range(len(cases))] == list(cases.values())
+    assert [p for p, _, _ in licenses.signatures() if not any(needle in p for needle in licenses.TELLING)] == []
+
+
 def test_benchmark_passages_match_a_plain_search(spark, monkeypatch):
     passage = prose(1, 120)
     items = [(1, passage), (2, prose(50, 40)), (3, "two words"), (4, None), (5, ""), (6, prose(50, 40))]
