@@ -21,12 +21,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinecard.llm.frames import MARKS, free_name, read_table
+from dinecard.session import stored
 
 WINDOW = 13
 # A document is contaminated when at least one in so many of its words is hit.
@@ -160,14 +162,18 @@ def find_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     ``item_ids`` are the items that have such a window.
     """
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    passes = [texts.mapInArrow(_finder(block), _FOUND) for block in _blocks(benchmark, "item_id", "text", width)]
-    found = passes[0]
-    if len(passes) > 1:
-        for more in passes[1:]:
-            found = found.union(more)
-        found = found.groupBy("key").agg(
+    finders = [_finder(block) for block in _blocks(benchmark, "item_id", "text", width)]
+    if len(finders) == 1:
+        found = texts.mapInArrow(finders[0], _FOUND)
+    else:
+        # Ids can repeat or be NULL, so the passes are put together by a number of each row's own.
+        rows = stored(texts.withColumn("row", F.monotonically_increasing_id()))
+        numbered = rows.select(F.col("row").alias("key"), "text")
+        passes = reduce(DataFrame.union, [numbered.mapInArrow(finder, _FOUND) for finder in finders])
+        found = passes.groupBy(F.col("key").alias("row")).agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("runs")).alias("runs"), F.flatten(F.collect_list("items")).alias("items")
         )
+        found = found.join(rows.select("row", "key"), "row").drop("row")
     # Runs of one pass are apart; those of several passes may overlap.
     hit = F.aggregate(
         F.sort_array("runs"),

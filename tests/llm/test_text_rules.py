@@ -106,3 +106,15 @@ def test_benchmark_passages_match_a_plain_search(spark, monkeypatch):
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == {k for k, v in expected.items() if not v[3]}
     assert decontamination.find_items(docs, benchmark.where("false")).where("contaminated").count() == 0
+
+
+def test_rows_that_share_an_id_keep_their_own_passages(spark, monkeypatch):
+    first, second = prose(1, 20), prose(2, 20)
+    docs = spark.createDataFrame([(1, first), (1, second), (None, first), (None, "clean")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, first), (2, second)], "item_id long, text string")
+    for block_bytes in (10**6, 10):  # one pass, and one for every item
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+        got = decontamination.find_items(docs, benchmark).collect()
+        assert sorted((r.doc_id or 0, r.n_words, r.item_ids) for r in got) == sorted(
+            [(1, len(words(first, PLAIN_WORD)), [1]), (1, len(words(second, PLAIN_WORD)), [2]), (0, len(words(first, PLAIN_WORD)), [1]), (0, 1, [])]
+        )
