@@ -33,8 +33,8 @@ def rank_by_measure(df: DataFrame, measure: str, key: str = "location", by: Sequ
 _POSITION_BITS = 33
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Add ``name``, the row number 1..n over the whole frame in ``order``.
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", kind: str = "int") -> DataFrame:
+    """Add ``name``, the row number 1..n over the whole frame in ``order``, of type ``kind``.
 
     ``order`` must be a total order (end it with a unique key).  A window with
     no partition key would move every row into one task; instead the rows are
@@ -54,10 +54,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
         offsets += [F.lit(p), F.lit(seen)]
         seen += n
     if not offsets:
-        return keyed.drop("__row_key", "__part").withColumn(name, F.lit(None).cast("int"))
+        return keyed.drop("__row_key", "__part").withColumn(name, F.lit(None).cast(kind))
     position = F.col("__row_key") - F.shiftleft(F.col("__part"), _POSITION_BITS)
     offset = F.element_at(F.create_map(*offsets), F.col("__part"))
-    return keyed.withColumn(name, (offset + position + 1).cast("int")).drop("__row_key", "__part")
+    return keyed.withColumn(name, (offset + position + 1).cast(kind)).drop("__row_key", "__part")
 
 
 def per_member(
