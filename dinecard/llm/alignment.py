@@ -38,7 +38,7 @@ from dinecard.session import stored
 
 # Token ends that one piece of a merge has, bytes of text that are encoded at a time,
 # and bytes of text whose documents look up their pairs together.
-PIECE, BATCH_BYTES, BLOCK_BYTES = 1 << 16, 4 << 20, 16 << 20
+PIECE, BATCH_BYTES, BLOCK_BYTES = 1 << 16, 2 << 20, 16 << 20
 # A pair of ids is one number: the first tokenizer's id above these low bits.
 PAIR_BITS = 32
 
@@ -82,19 +82,19 @@ def _lists(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Arr
     return pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(values, kind)).cast(pa.list_(kind))
 
 
-def align(texts: pa.Array, a: PieceEncoder, b: PieceEncoder, cuts: bool) -> list[pa.Array]:
+def align(texts: pa.Array, a: PieceEncoder, b: PieceEncoder) -> list[pa.Array]:
     """The columns of ALIGNED after the id, for a batch of texts."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
     spaced = pc.if_else(pc.equal(texts, empty), texts, pc.binary_join_element_wise(empty, texts, space))
-    pieces, rows = cut_pieces(spaced) if cuts else (spaced, np.arange(len(texts) + 1))
+    pieces, rows = cut_pieces(spaced) if a.cuts and b.cuts else (spaced, np.arange(len(texts) + 1))
     (a_ids, a_at, a_exact), (b_ids, b_at, b_exact) = a.encode_pieces(pieces), b.encode_pieces(pieces)
     wrong = np.flatnonzero(~(a_exact & b_exact))
     if wrong.size:
         inexact = np.zeros(len(texts), bool)
         inexact[np.searchsorted(rows, wrong, "right") - 1] = True
         if pc.any(pc.and_(pa.array(inexact), pc.not_equal(texts, empty))).as_py():
-            return align(pc.if_else(pa.array(inexact), empty, texts), a, b, cuts)
+            return align(pc.if_else(pa.array(inexact), empty, texts), a, b)
     a_rows, b_rows = a_at[rows], b_at[rows]
 
     a_ends, b_ends = np.cumsum(a.widths[a_ids]), np.cumsum(b.widths[b_ids])
@@ -124,13 +124,13 @@ def _aligner(a_file: str, b_file: str) -> Callable[[Iterator[pa.RecordBatch]], I
     names = [field.split()[0] for field in ALIGNED.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (a, a_cuts), (b, b_cuts) = byte_level_encoder(a_file, True), sentence_piece_encoder(b_file)
+        a, b = byte_level_encoder(a_file, True), sentence_piece_encoder(b_file)
         for batch in batches:
             size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
             edges = np.flatnonzero(np.diff(size // BATCH_BYTES, prepend=-1)).tolist()
             for start, stop in pairwise([*edges, batch.num_rows]):
                 part = batch.slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays([part.column(0), *align(part.column(1), a, b, a_cuts and b_cuts)], names)
+                yield pa.RecordBatch.from_arrays([part.column(0), *align(part.column(1), a, b)], names)
 
     return run
 

@@ -23,11 +23,13 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ def _pairs(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts (``id``, ``text``, ``training``, ``tuning``) as blocks; tuning texts have blocks of their own."""
     waiting: dict[bool, list] = {False: [], True: []}
-    sizes = {False: 0, True: 0}
+    sizes, part, numbers = {False: 0, True: 0}, TaskContext.get().partitionId(), count()
 
     def block(tuning: bool) -> pa.RecordBatch:
         ids, training, words = zip(*waiting[tuning], strict=True)
@@ -83,7 +85,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         body = packed(
             np.array(ids, np.int64), np.array(training, np.uint8), np.array([len(w) for w in words], np.int32), vocabulary, tokens.astype(np.uint32)
         )
-        name = f"{ids[0]}/{ids[-1]}/{len(ids)}/{mix(vocabulary).sum(dtype=np.uint64):x}/{len(tokens)}"
+        name = f"{part}/{next(numbers)}"
         waiting[tuning], sizes[tuning] = [], 0
         return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([tuning]), pa.array([body], pa.binary())], ["block", "tuning", "body"])
 
@@ -174,9 +176,13 @@ def _context_counts(block: Block, words: np.ndarray, n_texts: int) -> np.ndarray
     return before
 
 
-def _estimates(pair: np.ndarray, context: np.ndarray, word: np.ndarray, tokens: int, types: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Maximum-likelihood estimates of the bigram and the word, and the uniform one."""
-    return pair / np.maximum(context, 1), word / max(tokens, 1), 1 / (types + 1)
+def _estimates(pair: np.ndarray, context: np.ndarray, word: np.ndarray, tokens: int | np.ndarray, types: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Maximum-likelihood estimates of the bigram and the word, and the uniform one.
+
+    After a word never seen in training, the word's estimate stands for the bigram's.
+    """
+    by_word = word / np.maximum(tokens, 1)
+    return np.where(context > 0, pair / np.maximum(context, 1), by_word), by_word, 1 / (types + 1)
 
 
 def _buckets(context: np.ndarray) -> np.ndarray:
@@ -200,7 +206,7 @@ def _tuner(tokens: int, types: int, n_texts: int) -> Callable[[pd.DataFrame], pd
         context = context - own_context
         length = np.diff(block.offsets)[block.of_text]
         by_pair, by_word, even = _estimates(
-            pairs[block.pair_at] - own(block.pair_at, block), context, words[block.tokens] - own_word, np.maximum(tokens - length, 1).min(), types
+            pairs[block.pair_at] - own(block.pair_at, block), context, words[block.tokens] - own_word, tokens - length, types
         )
         rounded = [np.where(p > 0, np.round(GRID * np.log2(np.maximum(p / even, 1e-30))), -9999).astype(int) for p in (by_pair, by_word)]
         grid = pd.DataFrame({"bucket": _buckets(context), "pair": rounded[0], "word": rounded[1], "n": 1})
@@ -232,8 +238,6 @@ def _scorer(tokens: int, types: int, n_texts: int, weights: np.ndarray) -> Calla
         context, word = _context_counts(block, words, n_texts), words[block.tokens]
         by_pair, by_word, even = _estimates(pairs[block.pair_at], context, word, tokens, types)
         mixed = weights[_buckets(context)]
-        # After a word never seen in training, the bigram's share goes to the word's estimate.
-        by_pair = np.where(context > 0, by_pair, by_word)
         score = np.log10(mixed[:, 0] * by_pair + mixed[:, 1] * by_word + mixed[:, 2] * even)
         base = np.log10(word + 1) - math.log10(tokens + types + 1)
         starts = block.offsets[:-1]

@@ -41,7 +41,7 @@ def _ends_cleanly(data: np.ndarray, last: np.ndarray) -> np.ndarray:
 def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts in order, and the offsets of the texts in them.
 
-    A piece starts at a single space between two characters that are no white space,
+    Only for encoders with ``cuts``.  A piece starts at a single space between two characters that are no white space,
     and at the start of a text.  An empty text has no piece.
     """
     ((_, data, rows),) = text_chunks(texts, 1 << 62)
@@ -65,10 +65,11 @@ class PieceEncoder:
 
     New pieces are joined to longer texts, encoded in few calls and told apart by the
     lengths of their tokens.  ``exact`` tells of each piece whether its tokens spell it.
+    Without ``cuts``, the tokenizer may join pieces, so whole texts are encoded one by one.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], token_bytes: list[bytes]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[str], list[int]], token_bytes: list[bytes], cuts: bool):
+        self.encode, self.cuts = encode, cuts
         self.token_bytes = pa.array(token_bytes, pa.large_binary())
         self.widths = np.array([len(b) for b in token_bytes], np.int64)
         self.forget()
@@ -84,11 +85,12 @@ class PieceEncoder:
     def _encode_run(self, data: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, number of ids per piece and exactness of the joined pieces that end at ``ends``."""
         ids = np.array(self.encode(data.decode()), np.int32)
-        if self.spelled(ids) == data:
+        exact = self.spelled(ids) == data
+        if len(ends) == 1:
+            return ids, np.array([len(ids)]), np.array([exact])
+        if exact:
             stops = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
             return ids, np.diff(stops, prepend=0), np.ones(len(ends), bool)
-        if len(ends) == 1:
-            return ids, np.array([len(ids)]), np.zeros(1, bool)
         starts = [0, *ends[:-1].tolist()]
         return self._joined([self._encode_run(data[a:b], np.array([b - a])) for a, b in zip(starts, ends.tolist(), strict=True)])
 
@@ -99,7 +101,7 @@ class PieceEncoder:
 
     def _learn(self, pieces: pa.Array) -> None:
         ((_, data, offsets),) = text_chunks(pieces, 1 << 62)
-        follows = _joinable(data, offsets)
+        follows = _joinable(data, offsets) & self.cuts
         follows &= np.concatenate([[False], follows[:-1]])
         # A run ends before a piece that can't be joined, or when it is long enough.
         full = np.diff(offsets[:-1] // CALL, prepend=-1) > 0
@@ -115,15 +117,16 @@ class PieceEncoder:
         """The ids of all pieces, the offsets of the pieces in them, and which pieces are spelled exactly."""
         if len(self.known) > PIECES:
             self.forget()
-        coded = pieces.dictionary_encode()
+        coded = pieces.cast(pa.large_string()).dictionary_encode()
         places = pc.index_in(coded.dictionary, self.known)
-        if places.null_count:
-            new = coded.dictionary.filter(places.is_null())
-            ((_, data, offsets),) = text_chunks(new, 1 << 62)
-            new = new.take(pa.array(np.argsort(_joinable(data, offsets), kind="stable")))
-            self._learn(new)
-            places = pc.index_in(coded.dictionary, self.known)
-        codes = places.to_numpy()[coded.indices.to_numpy()]
+        new = np.flatnonzero(places.is_null())
+        places = places.fill_null(0).to_numpy().copy()
+        if new.size:
+            ((_, data, offsets),) = text_chunks(coded.dictionary.take(pa.array(new)), 1 << 62)
+            new = new[np.argsort(_joinable(data, offsets), kind="stable")]
+            places[new] = len(self.known) + np.arange(len(new))
+            self._learn(coded.dictionary.take(pa.array(new)))
+        codes = places[coded.indices.to_numpy()]
         lengths = (self.starts[1:] - self.starts[:-1])[codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         at = np.arange(ends[-1]) + np.repeat(self.starts[codes] - ends[:-1], lengths)
@@ -138,8 +141,8 @@ def _byte_characters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def byte_level_encoder(tokenizer_file: str, plain_text: bool = False) -> tuple[PieceEncoder, bool]:
-    """The encoder of a byte-level tokenizer file, kept by the worker process, and whether texts may be cut for it.
+def byte_level_encoder(tokenizer_file: str, plain_text: bool = False) -> PieceEncoder:
+    """The encoder of a byte-level tokenizer file, kept by the worker process.
 
     With ``plain_text``, special tokens written in a text are encoded as ordinary text.
     """
@@ -155,12 +158,12 @@ def byte_level_encoder(tokenizer_file: str, plain_text: bool = False) -> tuple[P
     for token, i in tokenizer.get_vocab().items():
         token_bytes[i] = special.get(i) or bytes(byte[c] for c in token if c in byte)
     cuts = settings["normalizer"] is None and before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"]
-    return PieceEncoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, token_bytes), cuts
+    return PieceEncoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, token_bytes, cuts)
 
 
 @lru_cache(maxsize=2)
-def sentence_piece_encoder(model_file: str) -> tuple[PieceEncoder, bool]:
-    """The encoder of a SentencePiece model that puts a space before each text, and whether texts may be cut for it.
+def sentence_piece_encoder(model_file: str) -> PieceEncoder:
+    """The encoder of a SentencePiece model that puts a space before each text.
 
     It takes pieces with their space in front and leaves it to the model.
     """
@@ -170,4 +173,4 @@ def sentence_piece_encoder(model_file: str) -> tuple[PieceEncoder, bool]:
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     token_bytes = [bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
     cuts = not any("▁" in n.lstrip("▁") for n in names)
-    return PieceEncoder(lambda text: model.encode(text[1:], num_threads=1), token_bytes), cuts
+    return PieceEncoder(lambda text: model.encode(text[1:], num_threads=1), token_bytes, cuts)

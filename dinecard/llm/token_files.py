@@ -5,8 +5,8 @@ stores the ids as run-length encoded integers in stripes that are read in
 parallel; its row index and the Bloom filter on the document id let a reader skip
 every stripe that can't hold the documents it asks for.
 
-A tokenizer never joins what stands before a space with what follows it, so texts
-are cut before single spaces and each distinct piece is encoded once by a worker process.
+Texts are cut into pieces, of which a worker process encodes each distinct one once,
+if the tokenizer file says that it splits texts there anyway; else texts are encoded whole.
 
 Odd rows: a NULL or empty text has the end id alone.  Rows that repeat an id are
 all written, next to each other.  An empty table gives no rows.  Other columns
@@ -16,11 +16,8 @@ are not written.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import chain
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dinecard.llm.frames import read_table
+from dinecard.llm.pieces import byte_level_encoder, cut_pieces
 from dinecard.session import run_folder, stored
 
 END_ID = 0
-# Texts encoded at a time, and distinct pieces that a worker remembers.
-ROWS, PIECES = 500, 1_000_000
+# Texts encoded at a time.
+ROWS = 1000
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",
@@ -40,68 +38,22 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
-
-# Before a single space with no white space on either side.
-_CUT = re.compile(r"(?<=\S)(?= \S)")
-
-
-class PieceEncoder:
-    """A tokenizer that encodes each distinct piece of text once."""
-
-    def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.forget()
-
-    def forget(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def _learn(self, pieces: list[str]) -> None:
-        for i in range(0, len(pieces), 10_000):
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[i : i + 10_000], add_special_tokens=False)]
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32)])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in encoded])])
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, END_ID after each, and the offsets of the texts in them."""
-        if len(self.codes) > PIECES:
-            self.forget()
-        known, new, rows = self.codes, [], []
-        for text in texts:
-            pieces = _CUT.split(text) if text else []
-            for piece in pieces:
-                if piece not in known:
-                    known[piece] = len(known)
-                    new.append(piece)
-            rows.append(np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces)))
-        self._learn(new)
-        codes = np.concatenate(rows)
-        lengths = (self.starts[1:] - self.starts[:-1])[codes]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.arange(ends[-1]) + np.repeat(self.starts[codes] - ends[:-1], lengths)
-        stops = ends[np.cumsum([len(r) for r in rows])]
-        ids = np.insert(self.ids[at], stops, END_ID)
-        return ids, np.concatenate([[0], stops + np.arange(1, len(rows) + 1)])
-
-
-@lru_cache(maxsize=1)
-def shared_encoder(tokenizer_file: str) -> PieceEncoder:
-    """The worker process's encoder: the next task starts with the pieces it knows."""
-    return PieceEncoder(tokenizer_file)
+TOKENS = "part int, doc_id long, place long, ids array<int>"
 
 
 def _encoder(tokenizer_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, place = shared_encoder(tokenizer_file), 0
+        encoder, place = byte_level_encoder(tokenizer_file), 0
         for whole in batches:
             for i in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(i, ROWS)
-                ids, offsets = encoder.encode(batch.column(2).to_pylist())
+                texts = batch.column(2).fill_null("")
+                pieces, rows = cut_pieces(texts) if encoder.cuts else (texts, np.arange(len(texts) + 1))
+                ids, ends, _ = encoder.encode_pieces(pieces)
+                stops = ends[rows[1:]]
+                offsets = np.concatenate([[0], stops + np.arange(1, len(stops) + 1)])
                 places = pa.array(np.arange(place, place + batch.num_rows))
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.insert(ids, stops, END_ID)))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), places, lists], ["part", "doc_id", "place", "ids"])
                 place += batch.num_rows
 
@@ -130,13 +82,18 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, key: str = "do
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered = ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text")
-    encoded = ordered.mapInArrow(_encoder(tokenizer_file), "part int, doc_id long, place long, ids array<int>")
+    encoded = ordered.mapInArrow(_encoder(tokenizer_file), TOKENS)
     encoded.write.options(**ORC_OPTIONS).orc(path)
 
 
+def read_tokens(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """(``doc_id``, ``ids``) of the chosen documents; stripes and row groups without any of them are not read."""
+    return spark.read.schema(TOKENS).orc(path).where(F.col("doc_id").isin(*doc_ids)).select("doc_id", "ids")
+
+
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the files: ``doc_id``, ``start`` in the whole run of ids, ``n_tokens`` and ``ids_crc32``."""
-    files = spark.read.schema("part int, doc_id long, place long, ids array<int>").orc(path)
+    files = spark.read.schema(TOKENS).orc(path)
     # Both the sizes of the parts and the places in them need these few numbers a document.
     rows = stored(files.mapInArrow(_measure, "part int, doc_id long, place long, n_tokens long, ids_crc32 long"))
     before = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,8 +19,8 @@ ODD = ["a  b", " lead", "trail  ", "<s> x <|endoftext|> y", "▁ not a space", "
 @pytest.fixture(scope="module")
 def encoders():
     a_file, b_file = alignment.default_tokenizers()
-    (a, a_cuts), (b, b_cuts) = pieces.byte_level_encoder(a_file, True), pieces.sentence_piece_encoder(b_file)
-    assert a_cuts and b_cuts
+    a, b = pieces.byte_level_encoder(a_file, True), pieces.sentence_piece_encoder(b_file)
+    assert a.cuts and b.cuts
     return a, b
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import os
 import random
 import zlib
 from collections import Counter
@@ -136,6 +137,25 @@ def test_token_files_round_trip(spark, scratch_dir):
     assert got == expected
 
 
+def test_texts_are_encoded_whole_where_the_tokenizer_may_join_pieces(spark, scratch_dir):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = ["Two Words", " lead", None, "a  b\nc d", "Two Words"]
+    token_files.write_tokens(documents(spark, rows), f"{scratch_dir}/tokens", file)
+    got = {r.doc_id: list(r.ids) for r in token_files.read_tokens(spark, f"{scratch_dir}/tokens", range(20)).collect()}
+    tokenizer = Tokenizer.from_file(file)
+    assert got == {3 * i + 1: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(rows)}
+
+
+def test_chosen_documents_are_read_without_the_others(spark, scratch_dir):
+    token_files.write_tokens(documents(spark, [f"text {i}" for i in range(6000)]), f"{scratch_dir}/tokens", token_files.default_tokenizer())
+    found = token_files.read_tokens(spark, f"{scratch_dir}/tokens", [301, 304, 2])
+    assert sorted(r.doc_id for r in found.collect()) == [301, 304]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 2000
+
+
 def test_archive_stores_each_payload_once_and_restores_records(spark, scratch_dir):
     pages = [(5, "http://a/x", "<p>é</p>"), (2, "http://b/\r\ny", "<p>é</p>"), (9, None, None), (7, "http://c", ""), (8, "http://d", "WARC/1.1\r\n\r\n")]
     web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch_dir + "/archive")
@@ -180,7 +200,7 @@ def test_toxicity_of_odd_texts_and_without_labels(spark):
 
 
 def test_language_model_counts_and_held_out_gain(spark):
-    rows = [*[prose(i % 40, 100 + i) for i in range(200)], *texts()]
+    rows = [*[prose(i % 41, 100 + i) for i in range(200)], *texts()]  # each phrase is in training and in held-out texts
     docs = documents(spark, rows)
     got = {r.doc_id: r for r in language_model.score_texts(docs, "doc_id % 4 <> 0").collect()}
     counts = Counter(w for i, t in enumerate(rows) if (3 * i + 1) % 4 for w in [*words(t), 0])
@@ -195,6 +215,14 @@ def test_language_model_counts_and_held_out_gain(spark):
     assert language_model.score_texts(docs.where("false"), "true").count() == 0
 
 
+def test_language_model_scores_files_that_landed_twice(spark, scratch_dir):
+    docs = documents(spark).coalesce(1)
+    for _ in range(2):
+        docs.write.mode("append").parquet(f"{scratch_dir}/twice")
+    got = Counter(r.doc_id for r in language_model.score_texts(spark.read.parquet(f"{scratch_dir}/twice"), "doc_id % 4 <> 0").collect())
+    assert got == {3 * i + 1: 2 for i in range(len(texts()))}
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
