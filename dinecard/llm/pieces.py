@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 
 from dinecard.llm.hashing import text_chunks
 
-# Distinct pieces that a worker remembers, and characters that are encoded in one call.
-PIECES, CALL = 1_000_000, 4_000
+# Distinct pieces that a worker remembers.
+PIECES = 1_000_000
 
 # Bytes that may follow or precede the space before which a text is cut: printable
 # ASCII, and letters whose UTF-8 form no white-space character shares.
@@ -65,11 +65,12 @@ class PieceEncoder:
 
     New pieces are joined to longer texts, encoded in few calls and told apart by the
     lengths of their tokens.  ``exact`` tells of each piece whether its tokens spell it.
-    Without ``cuts``, the tokenizer may join pieces, so whole texts are encoded one by one.
+    About ``call`` bytes are encoded at a time.  Without ``cuts``, the tokenizer may join
+    pieces, so whole texts are encoded one by one.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], token_bytes: list[bytes], cuts: bool):
-        self.encode, self.cuts = encode, cuts
+    def __init__(self, encode: Callable[[str], list[int]], token_bytes: list[bytes], call: int, cuts: bool):
+        self.encode, self.call, self.cuts = encode, call, cuts
         self.token_bytes = pa.array(token_bytes, pa.large_binary())
         self.widths = np.array([len(b) for b in token_bytes], np.int64)
         self.forget()
@@ -104,7 +105,7 @@ class PieceEncoder:
         follows = _joinable(data, offsets) & self.cuts
         follows &= np.concatenate([[False], follows[:-1]])
         # A run ends before a piece that can't be joined, or when it is long enough.
-        full = np.diff(offsets[:-1] // CALL, prepend=-1) > 0
+        full = np.diff(offsets[:-1] // self.call, prepend=-1) > 0
         cuts = [*np.flatnonzero(~follows | full).tolist(), len(pieces)]
         runs = [self._encode_run(data[offsets[a] : offsets[b]].tobytes(), offsets[a + 1 : b + 1] - offsets[a]) for a, b in pairwise(cuts)]
         ids, counts, exact = self._joined(runs)
@@ -158,7 +159,7 @@ def byte_level_encoder(tokenizer_file: str, plain_text: bool = False) -> PieceEn
     for token, i in tokenizer.get_vocab().items():
         token_bytes[i] = special.get(i) or bytes(byte[c] for c in token if c in byte)
     cuts = settings["normalizer"] is None and before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"]
-    return PieceEncoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, token_bytes, cuts)
+    return PieceEncoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, token_bytes, 100_000, cuts)
 
 
 @lru_cache(maxsize=2)
@@ -173,4 +174,4 @@ def sentence_piece_encoder(model_file: str) -> PieceEncoder:
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     token_bytes = [bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
     cuts = not any("▁" in n.lstrip("▁") for n in names)
-    return PieceEncoder(lambda text: model.encode(text[1:], num_threads=1), token_bytes, cuts)
+    return PieceEncoder(lambda text: model.encode(text[1:], num_threads=1), token_bytes, 2_000, cuts)

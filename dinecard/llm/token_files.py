@@ -30,7 +30,7 @@ from dinecard.session import run_folder, stored
 
 END_ID = 0
 # Texts encoded at a time.
-ROWS = 1000
+ROWS = 3000
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",
