@@ -1,4 +1,4 @@
-"""Word and character-shingle hashes of whole Arrow text columns, in NumPy.
+"""Word hashes and word-shingle sets of whole Arrow text columns, in NumPy.
 
 Texts are read straight from the Arrow buffers and hashed many at a time, so the
 cost per word is a few array operations and no Python object.  Hashes are 64 bit
@@ -106,19 +106,3 @@ def shingle_sets(words: np.ndarray, offsets: np.ndarray, width: int) -> Iterator
             yield window_hashes(words[start:end], end - start) ^ np.uint64(end - start)
         else:
             yield np.zeros(0, np.uint64)
-
-
-def character_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """Each text's distinct runs of ``width`` bytes, sorted; a shorter text makes one run."""
-    up, down = _powers_to(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
-    n = max(len(data) - width + 1, 0)
-    runs = mix((total[width : width + n] - total[:n]) * down[:n])
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-        if end - start >= width:
-            yield np.unique(runs[start : end - width + 1])
-        elif end > start:
-            yield mix((total[end : end + 1] - total[start : start + 1]) * down[start : start + 1])
-        else:
-            yield np.zeros(0, np.uint64)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinecard.llm.frames import SPACES, read_table
-from dinecard.llm.hashing import character_sets, mix, seeds, shingle_sets, text_chunks, word_hashes
+from dinecard.llm.hashing import mix, seeds, shingle_sets, text_chunks, word_hashes
 from dinecard.llm.linking import confirmed_pairs, connect, shared_bands
 from dinecard.session import stored
 
@@ -96,11 +96,6 @@ def word_shingles(width: int) -> Shingler:
     return lambda data, offsets: shingle_sets(*word_hashes(data, offsets, SPACES), width)
 
 
-def character_shingles(width: int) -> Shingler:
-    """Sets of ``width`` bytes in a row."""
-    return lambda data, offsets: character_sets(data, offsets, width)
-
-
 def _sketcher(shingles: Shingler) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +162,7 @@ class _Outsiders:
         return self.ids[(100 * both >= percent * (self.sizes + len(other) - both)) & (self.groups != group)]
 
 
-def _linked_outsiders(shingles: Shingler, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def linked_outsiders(shingles: Shingler, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """True links of each block's outsiders, which come first, with its rows of other groups."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +188,7 @@ def _linked_outsiders(shingles: Shingler, percent: int) -> Callable[[Iterator[pa
     return run
 
 
-def _linked(shingles: Shingler, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def linked_partners(shingles: Shingler, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Of each centre's partners, those with 100 * |both| >= percent * |either|."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,13 +228,13 @@ def _groups(classes: DataFrame, texts: DataFrame, shingles: Shingler, percent: i
         both = pairs.join(a, "id").join(b, "centre").select("id", "centre", "n_a", "n_b", "sketch_a", "sketch_b")
         near = both.mapInArrow(_near(percent), "id long, centre long, estimate double")
         likeliest = near.groupBy("id").agg(F.max(F.struct("estimate", "centre"))["centre"].alias("centre"))
-        return confirmed_pairs(stored(likeliest), texts, _linked(shingles, percent))
+        return confirmed_pairs(stored(likeliest), texts, linked_partners(shingles, percent))
 
     def compare(blocks: DataFrame) -> DataFrame:
         place = ["main", "row", "column"]
         rows = blocks.join(texts, "id").select(*place, "id", "group", "outside", "text")
         runs = rows.repartition(*place).sortWithinPartitions(*place, F.desc("outside"))
-        return runs.mapInArrow(_linked_outsiders(shingles, percent), "id long, centre long")
+        return runs.mapInArrow(linked_outsiders(shingles, percent), "id long, centre long")
 
     return connect(members, sketches.select("id", "n_shingles"), confirm, compare)
 

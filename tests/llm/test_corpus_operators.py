@@ -9,6 +9,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 from corpus import documents, prose, texts, words
@@ -84,6 +85,43 @@ def test_near_lines_leave_one_of_each_group(spark):
     assert got == {1: (rows[0], 0), 4: ("---", 2), 7: (None, 0), 10: ("", 0), 13: (rows[4], 0)}
 
 
+def plain_line_groups(docs):
+    """All lines to the first line that they are linked with, from all pairs of distinct lines."""
+    places = {}
+    for doc_id, text in docs:
+        for i, line in enumerate((text or "").split("\n")):
+            if any(c.isalnum() for c in line):
+                places.setdefault(line.lower(), []).append((doc_id, i))
+    runs = {x: {x[i : i + 3] for i in range(len(x) - 2)} for x in places}
+    top = {x: min(p) for x, p in places.items()}
+    for _ in places:
+        moved = False
+        for a, b in combinations(places, 2):
+            if 100 * len(runs[a] & runs[b]) >= 80 * len(runs[a] | runs[b]) > 0 and top[a] != top[b]:
+                top[a] = top[b] = min(top[a], top[b])
+                moved = True
+        if not moved:
+            break
+    return {(*p, *top[x]) for x, found in places.items() for p in found if p != top[x]}
+
+
+def test_near_lines_equal_all_pairs_in_two_scripts_and_with_large_ids(spark):
+    rng = random.Random(8)
+    latin, chinese = [prose(i, 12).replace("\n", " ") for i in range(25)], ["".join(chr(rng.randint(0x4E00, 0x5E00)) for _ in range(70)) for _ in range(25)]
+    lines = [*latin, *chinese, "short", "Short", "", "- - -"]
+    for line in [*latin, *chinese]:
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(line))
+            lines.append(line[:at] + rng.choice("xyz") + line[at + 1 :])
+    rng.shuffle(lines)
+    rows = [((1 << 40) + rng.randrange(1 << 20) * (1 << 24), "\n".join(lines[i : i + 3])) for i in range(0, len(lines), 3)]
+    rows += [(5, None), (6, "")]
+    frame = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, line int").repartition(3)
+    got = {(r.doc_id, r.line, r.kept_id, r.kept_line) for r in near_lines.duplicate_lines(frame).collect()}
+    assert got == plain_line_groups(rows) != set()
+    assert near_lines.duplicate_lines(frame.where("false")).isEmpty()
+
+
 def test_short_lines_that_differ_inside_are_near(spark):
     rows = [
         "Page 3 of 12 - Annual report of the board\nPrinted on 4 May 2021 in Geneva", "Page 7 of 12 - Annual report of the board",
