@@ -60,26 +60,62 @@ def distinct_visits(swipes: DataFrame) -> DataFrame:
     return swipes.select(*MEAL_KEYS, "location").distinct()
 
 
-def meals(swipes: DataFrame) -> DataFrame:
-    """One row per meal with everything the meal reports need.
+def meal_measures(swipes: DataFrame) -> DataFrame:
+    """One row per meal without its place, in one aggregation by hashing.
 
     Columns: account_id, meal_date, meal, meal_order, first_time, last_time,
-    first_location (of the earliest swipe that has a place, ties by txn_id; it
-    may come from a later swipe than ``first_time``), total_amount (NULL amounts
-    add nothing), swipe_count.
+    total_amount (NULL amounts add nothing), swipe_count.
     """
-    located = F.when(
-        F.col("location").isNotNull(), F.struct("txn_time", "txn_id", "location")
-    )
     return swipes.groupBy(*MEAL_KEYS, "meal_order").agg(
         F.min("txn_time").alias("first_time"),
         F.max("txn_time").alias("last_time"),
-        F.min(located)["location"].alias("first_location"),
         sum0("amount").cast(TOTAL_TYPE).alias("total_amount"),
         F.count(F.lit(1)).alias("swipe_count"),
     )
 
 
+# Above any transaction number.
+_NUMBERS = "100000000000000000000"
+
+
+def meal_stops(swipes: DataFrame) -> DataFrame:
+    """One row per meal and place, a NULL place being one, with all that meals and visits need.
+
+    Every measure is a number, so Spark aggregates by hashing and never sorts the
+    swipes.  ``first_swipe`` orders the meal's swipes by second and then by ``txn_id``.
+    """
+    second, number = (c.cast("decimal(20,0)") for c in (clock_seconds(F.col("txn_time")), F.col("txn_id")))
+    order = second.cast("decimal(6,0)") * F.lit(_NUMBERS).cast("decimal(21,0)") + number
+    return swipes.groupBy(*MEAL_KEYS, "meal_order", "location").agg(
+        F.min("txn_time").alias("first_time"),
+        F.max("txn_time").alias("last_time"),
+        F.min(order.cast("decimal(38,0)")).alias("first_swipe"),
+        sum0("amount").alias("total_amount"),
+        F.count(F.lit(1)).alias("swipes"),
+    )
+
+
+def meals_of(stops: DataFrame) -> DataFrame:
+    """One row per meal: the columns of :func:`meal_measures` and ``first_location``.
+
+    That is the place of the earliest swipe that has one, ties by txn_id; it may come
+    from a later swipe than ``first_time``.
+    """
+    located = F.when(F.col("location").isNotNull(), F.struct("first_swipe", "location"))
+    return stops.groupBy(*MEAL_KEYS, "meal_order").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.min(located)["location"].alias("first_location"),
+        F.sum("total_amount").cast(TOTAL_TYPE).alias("total_amount"),
+        F.sum("swipes").alias("swipe_count"),
+    )
+
+
+def meals(swipes: DataFrame) -> DataFrame:
+    """One row per meal with everything the meal reports need, from one pass over the swipes."""
+    return meals_of(meal_stops(swipes))
+
+
 def meal_first_swipe(meal_rows: DataFrame) -> DataFrame:
     """Each meal's earliest swipe time and the place of its earliest located swipe."""
     return meal_rows.select(*MEAL_KEYS, "first_time", "first_location")

@@ -5,7 +5,7 @@ Parquet tables (``card_ledger``, ``card_accounts``, ``card_exports``) under
 ``tables_dir``.  Report jobs return lazy DataFrames.  The base-table jobs
 (clean ledger, cleaning audit, export ingest and rejects) and ``write_report``
 write their tables into a new folder under the shared checkpoint folder and
-return what they wrote.  No job collects data rows to the driver; only bounded
+return what they wrote.  Report jobs take the report's settings as ``cfg``.  No job collects data rows to the driver; only bounded
 lists (partition sizes of a whole-table rank) travel there.
 """
 
@@ -58,9 +58,9 @@ def filter_year(spark: SparkSession, tables_dir: str, year: int = DEFAULT_CONFIG
     return cleaning.filter_year(clean, year).select("account_id", "txn_id", "txn_time", "event")
 
 
-def filter_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_spending(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The year's purchases."""
-    return _base(spark, tables_dir).spend.select("account_id", "txn_id", "txn_time", "location", "amount")
+    return _base(spark, tables_dir, cfg).spend.select("account_id", "txn_id", "txn_time", "location", "amount")
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,9 +74,9 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- columns ---------------------------------------------------------------
 
 
-def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calendar_columns(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Date, year, month and year-month of each clean transaction of the year."""
-    rows = _base(spark, tables_dir).year_rows
+    rows = _base(spark, tables_dir, cfg).year_rows
     d = F.to_date("txn_time")
     return rows.select(
         "txn_id",
@@ -87,16 +87,16 @@ def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def clock_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clock_columns(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whole and fractional minute of day of each clean transaction of the year."""
-    rows = _base(spark, tables_dir).year_rows
+    rows = _base(spark, tables_dir, cfg).year_rows
     t = F.col("txn_time")
     return rows.select("txn_id", minute_of_day(t).alias("minute_of_day"), clock_minutes(t).alias("clock_minutes"))
 
 
-def clock_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clock_labels(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each meal swipe's clock time as an HH:MM label, rounded half to even."""
-    swipes = _base(spark, tables_dir).swipes
+    swipes = _base(spark, tables_dir, cfg).swipes
     m = clock_minutes(F.col("txn_time"))
     return swipes.select("txn_id", m.alias("clock_minutes"), clock_label(m).alias("label"))
 
@@ -104,152 +104,152 @@ def clock_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- spending --------------------------------------------------------------
 
 
-def location_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spending.location_totals(_base(spark, tables_dir).spend)
+def location_totals(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return spending.location_totals(_base(spark, tables_dir, cfg).spend)
 
 
-def share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spending.share_of_total(location_totals(spark, tables_dir))
+def share_of_total(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return spending.share_of_total(location_totals(spark, tables_dir, cfg))
 
 
-def location_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spending.location_shares(location_totals(spark, tables_dir))
+def location_shares(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return spending.location_shares(location_totals(spark, tables_dir, cfg), cfg)
 
 
-def yearly_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spending.yearly_total(_base(spark, tables_dir).year_rows)
+def yearly_total(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return spending.yearly_total(_base(spark, tables_dir, cfg).year_rows, cfg)
 
 
-def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spending.monthly_totals(_base(spark, tables_dir).year_rows)
+def monthly_totals(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return spending.monthly_totals(_base(spark, tables_dir, cfg).year_rows, cfg)
 
 
-def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spending.daily_totals(_base(spark, tables_dir).spend)
+def daily_totals(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return spending.daily_totals(_base(spark, tables_dir, cfg).spend)
 
 
-def monthly_daily_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spending.monthly_daily_avg(daily_totals(spark, tables_dir))
+def monthly_daily_avg(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return spending.monthly_daily_avg(daily_totals(spark, tables_dir, cfg))
 
 
-def yearly_totals_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spending.yearly_totals_by_year(_base(spark, tables_dir).clean)
+def yearly_totals_by_year(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return spending.yearly_totals_by_year(_base(spark, tables_dir, cfg).clean, cfg)
 
 
-def top_spenders(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    return spending.top_spenders(yearly_total(spark, tables_dir), k)
+def top_spenders(spark: SparkSession, tables_dir: str, k: int = 100, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return spending.top_spenders(yearly_total(spark, tables_dir, cfg), k)
 
 
 # ---- meals -----------------------------------------------------------------
 
 
-def assign_meal_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _base(spark, tables_dir).swipes
+def assign_meal_period(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return _base(spark, tables_dir, cfg).swipes
 
 
-def distinct_meals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return meals.distinct_meals(_base(spark, tables_dir).swipes)
+def distinct_meals(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return meals.distinct_meals(_base(spark, tables_dir, cfg).swipes)
 
 
-def distinct_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return meals.distinct_visits(_base(spark, tables_dir).swipes)
+def distinct_visits(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return meals.distinct_visits(_base(spark, tables_dir, cfg).swipes)
 
 
-def meal_first_swipe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return meals.meal_first_swipe(_base(spark, tables_dir).meals)
+def meal_first_swipe(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return meals.meal_first_swipe(_base(spark, tables_dir, cfg).meals)
 
 
-def meal_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return meals.meal_amounts(_base(spark, tables_dir).meals)
+def meal_amounts(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return meals.meal_amounts(_base(spark, tables_dir, cfg).meal_measures)
 
 
-def meal_time_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return meals.meal_time_bounds(_base(spark, tables_dir).meals)
+def meal_time_bounds(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return meals.meal_time_bounds(_base(spark, tables_dir, cfg).meal_measures)
 
 
-def meal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _base(spark, tables_dir).summary
+def meal_summary(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return _base(spark, tables_dir, cfg).summary
 
 
-def meal_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return meals.meal_totals(_base(spark, tables_dir).meals)
+def meal_totals(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return meals.meal_totals(_base(spark, tables_dir, cfg).meal_measures, cfg)
 
 
-def meal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return meals.meal_counts(_base(spark, tables_dir).meals)
+def meal_counts(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return meals.meal_counts(_base(spark, tables_dir, cfg).meal_measures, cfg)
 
 
-def meal_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return meals.meal_avg(_base(spark, tables_dir).meals)
+def meal_avg(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return meals.meal_avg(_base(spark, tables_dir, cfg).meal_measures, cfg)
 
 
-def meal_time_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return meals.meal_time_profile(_base(spark, tables_dir).meals)
+def meal_time_profile(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return meals.meal_time_profile(_base(spark, tables_dir, cfg).meal_measures, cfg)
 
 
-def observation_span(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return meals.observation_span(_base(spark, tables_dir).meals)
+def observation_span(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return meals.observation_span(_base(spark, tables_dir, cfg).meal_measures)
 
 
-def meal_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return meals.meal_attendance(_base(spark, tables_dir).meals)
+def meal_attendance(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return meals.meal_attendance(_base(spark, tables_dir, cfg).meal_measures, cfg)
 
 
 # ---- yearly records --------------------------------------------------------
 
 
-def first_meal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extremes.pick_record(_base(spark, tables_dir).records, "first_meal")
+def first_meal(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return extremes.pick_record(_base(spark, tables_dir, cfg).records, "first_meal")
 
 
-def earliest_breakfast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extremes.pick_record(_base(spark, tables_dir).records, "earliest_breakfast")
+def earliest_breakfast(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return extremes.pick_record(_base(spark, tables_dir, cfg).records, "earliest_breakfast")
 
 
-def latest_night_snack(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extremes.pick_record(_base(spark, tables_dir).records, "latest_night_snack")
+def latest_night_snack(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return extremes.pick_record(_base(spark, tables_dir, cfg).records, "latest_night_snack")
 
 
-def priciest_meal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extremes.pick_record(_base(spark, tables_dir).records, "priciest_meal")
+def priciest_meal(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return extremes.pick_record(_base(spark, tables_dir, cfg).records, "priciest_meal")
 
 
-def yearly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extremes.yearly_extremes(_base(spark, tables_dir).records)
+def yearly_extremes(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return extremes.yearly_extremes(_base(spark, tables_dir, cfg).records)
 
 
 # ---- places ----------------------------------------------------------------
 
 
-def location_avg_per_meal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return places.location_avg_per_meal(_base(spark, tables_dir).visits)
+def location_avg_per_meal(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return places.location_avg_per_meal(_base(spark, tables_dir, cfg).visits)
 
 
-def meal_location_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return places.meal_location_matrix(_base(spark, tables_dir).visits)
+def meal_location_matrix(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return places.meal_location_matrix(_base(spark, tables_dir, cfg).visits, cfg)
 
 
-def location_visit_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return places.location_visit_ranking(_base(spark, tables_dir).visits)
+def location_visit_ranking(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return places.location_visit_ranking(_base(spark, tables_dir, cfg).visits)
 
 
-def meal_location_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return places.meal_location_mix(_base(spark, tables_dir).visits)
+def meal_location_mix(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return places.meal_location_mix(_base(spark, tables_dir, cfg).visits, cfg)
 
 
-def rank_other_last(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _base(spark, tables_dir).mix_ranked
+def rank_other_last(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return _base(spark, tables_dir, cfg).mix_ranked
 
 
-def cumulative_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return places.cumulative_visits(_base(spark, tables_dir).mix_ranked)
+def cumulative_visits(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return places.cumulative_visits(_base(spark, tables_dir, cfg).mix_ranked)
 
 
 # ---- all accounts ----------------------------------------------------------
 
 
-def spending_by_holder_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = _base(spark, tables_dir)
+def spending_by_holder_type(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    b = _base(spark, tables_dir, cfg)
     return fleet.spending_by_holder_type(b.spend, b.accounts)
 
 
@@ -258,26 +258,26 @@ def unmatched_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.unmatched_accounts(b.raw.select("account_id"), b.accounts)
 
 
-def location_spending_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.location_spending_all(_base(spark, tables_dir).spend)
+def location_spending_all(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return fleet.location_spending_all(_base(spark, tables_dir, cfg).spend)
 
 
-def location_meal_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.location_meal_load(_base(spark, tables_dir).visits)
+def location_meal_load(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return fleet.location_meal_load(_base(spark, tables_dir, cfg).visits)
 
 
-def meal_attendance_by_campus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = _base(spark, tables_dir)
-    return fleet.meal_attendance_by_campus(meals.meal_attendance(b.meals, b.cfg), b.accounts)
+def meal_attendance_by_campus(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    b = _base(spark, tables_dir, cfg)
+    return fleet.meal_attendance_by_campus(meals.meal_attendance(b.meal_measures, b.cfg), b.accounts)
 
 
-def meal_avg_by_holder_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = _base(spark, tables_dir)
+def meal_avg_by_holder_type(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    b = _base(spark, tables_dir, cfg)
     return fleet.meal_avg_by_holder_type(b.period_stats, b.accounts)
 
 
-def peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = _base(spark, tables_dir)
+def peer_comparison(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    b = _base(spark, tables_dir, cfg)
     totals = spending.yearly_total(b.year_rows, b.cfg)
     return fleet.peer_comparison(totals, meals.meal_counts_of(b.period_stats), b.accounts, b.cfg)
 
@@ -320,20 +320,25 @@ def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.write_export_ingest(spark, tables_dir, run_folder(spark, "exports"))["transactions"]
 
 
-def reconcile_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transactions on which the accounts' statement files and the ledger disagree."""
-    return reconciliation.reconcile_statements(ingest_exports(spark, tables_dir), _base(spark, tables_dir).clean)
+def reconcile_statements(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Transactions on which the accounts' statement files and the ledger disagree.
+
+    Only ledger rows of accounts with a statement are cleaned; copies never cross accounts.
+    """
+    statements = ingest_exports(spark, tables_dir)
+    raw = tables.read_ledger(spark, tables_dir).join(statements.select("account_id").distinct(), "account_id", "left_semi")
+    return reconciliation.reconcile_statements(statements, cleaning.clean_ledger(raw, cfg))
 
 
 # ---- whole report ----------------------------------------------------------
 
 
-def annual_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.annual_report(_base(spark, tables_dir))
+def annual_report(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return report.annual_report(_base(spark, tables_dir, cfg))
 
 
-def display_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.display_columns(_base(spark, tables_dir))
+def display_columns(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return report.display_columns(_base(spark, tables_dir, cfg))
 
 
 def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:

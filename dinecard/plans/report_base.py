@@ -32,19 +32,25 @@ class ReportBase:
         if year_rows is not None:
             self.__dict__["year_rows"] = year_rows
 
+    @classmethod
+    def from_clean_years(cls, clean: DataFrame, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> "ReportBase":
+        """A base over the table of :func:`dinecard.plans.ingest.write_clean_years`; it reads the report year's folder only."""
+        return cls(clean.sparkSession, tables_dir, cfg, year_rows=clean.where(F.col("txn_year") == cfg.year).drop("txn_year"))
+
     def with_stored_year(self) -> "ReportBase":
         """A base whose year rows are cleaned once and kept under the shared checkpoint folder.
 
         Every report section starts from the year's clean rows; reading a stored
         copy replaces one scan and de-duplication shuffle of the raw ledger per
-        section with a single one.  The meal and visit tables, each read by
-        several sections, and the per-period meal measures are stored the same way.
+        section with a single one.  The stops and meals, each read by several
+        sections, and the per-period meal measures are stored the same way.
         """
         base = ReportBase(self.spark, self.tables_dir, self.cfg, year_rows=stored(self.year_rows))
-        # Meals, visits and the per-period measures each feed several sections;
-        # store them as well.
-        base.__dict__["meals"] = stored(base.meals)
-        base.__dict__["visits"] = stored(base.visits)
+        # The swipes are aggregated once, to stops; meals and visits start from these.
+        stops = stored(base.stops)
+        base.__dict__["stops"] = stops
+        base.__dict__["meals"] = base.__dict__["meal_measures"] = stored(meals.meals_of(stops))
+        base.__dict__["visits"] = places.visits_of(stops)
         base.__dict__["period_stats"] = stored(base.period_stats)
         return base
 
@@ -78,13 +84,22 @@ class ReportBase:
     def swipes(self) -> DataFrame:
         return meals.assign_meal_period(self.spend, self.cfg)
 
+    @cached_property
+    def stops(self) -> DataFrame:
+        return meals.meal_stops(self.swipes)
+
     @cached_property
     def meals(self) -> DataFrame:
-        return meals.meals(self.swipes)
+        return meals.meals_of(self.stops)
+
+    @cached_property
+    def meal_measures(self) -> DataFrame:
+        """Meals without their places, for reports that don't need them."""
+        return meals.meal_measures(self.swipes)
 
     @cached_property
     def period_stats(self) -> DataFrame:
-        return meals.meal_period_stats(self.meals, self.cfg)
+        return meals.meal_period_stats(self.meal_measures, self.cfg)
 
     @cached_property
     def summary(self) -> DataFrame:

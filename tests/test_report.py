@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import functools
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dinecard.operators import cleaning
-from dinecard.plans import report
+from dinecard.config import DEFAULT_CONFIG
+from dinecard.operators import cleaning, meals
+from dinecard.plans import ingest, jobs, report
 from dinecard.plans.report_base import ReportBase
 from ledger_rows import ledger
 
@@ -58,3 +61,31 @@ def test_saved_tables_replace_the_previous_run(spark, data_dir, scratch_dir):
     again = {r.name: r.row_count for r in report.write_report(spark, src, scratch_dir).collect()}
     assert again == first
     assert set(report.REPORT_TABLES) <= set(os.listdir(scratch_dir))
+
+
+def test_reports_read_one_year_of_a_stored_clean_table(spark, data_dir, scratch_dir):
+    src = f"{data_dir}/sf0.001"
+    clean = ingest.write_clean_years(spark, src, scratch_dir)
+    for year in (2025, 2024):
+        cfg = replace(DEFAULT_CONFIG, year=year)
+        stored = ReportBase.from_clean_years(clean, src, cfg)
+        plan = stored.year_rows._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(txn_year" in plan and str(year) in plan and "Exchange" not in plan
+        assert rows(report.REPORT_TABLES["meal_counts"](stored)) == rows(jobs.meal_counts(spark, src, cfg))
+        assert rows(report.REPORT_TABLES["yearly_extremes"](stored)) == rows(jobs.yearly_extremes(spark, src, cfg))
+
+
+def test_swipes_are_aggregated_once_and_never_sorted(base):
+    plan = base.meals._jdf.queryExecution().executedPlan().toString()
+    # Reading upwards from the swipes: the first aggregation is by hashing, and only its rows are sorted.
+    per_place = [line for line in plan.splitlines() if "Aggregate" in line and "location" in line.split("functions")[0]]
+    assert per_place and all("HashAggregate" in line for line in per_place)
+
+
+def test_place_of_a_meal_is_that_of_its_first_located_swipe(spark):
+    # Made-up swipes of one lunch: the first has no place, two share a second.
+    times = [("12:00:00", 9, None), ("12:00:05", 8, "C"), ("12:00:05", 3, "D"), ("12:01:00", 1, "C"), ("12:02:00", 2, "A")]
+    swipes = spark.createDataFrame([(1, n, f"2025-03-01 {t}", "lunch", 2, place, "1.50") for t, n, place in times], "account_id long, txn_id long, time string, meal string, meal_order int, location string, amount string")
+    swipes = swipes.selectExpr("*", "cast(time as timestamp_ntz) txn_time", "to_date(time) meal_date").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    meal = meals.meals(swipes).first()
+    assert (meal.first_location, str(meal.first_time), meal.swipe_count, str(meal.total_amount)) == ("D", "2025-03-01 12:00:00", 5, "7.50")
