@@ -29,11 +29,6 @@ def visits(swipes: DataFrame) -> DataFrame:
     )
 
 
-def visits_of(stops: DataFrame) -> DataFrame:
-    """The visits among :func:`dinecard.operators.meals.meal_stops`."""
-    return stops.where(F.col("location").isNotNull()).select(*MEAL_KEYS, "meal_order", "location", "swipes", "total_amount")
-
-
 def location_avg_per_meal(visit_rows: DataFrame) -> DataFrame:
     """In-window spending per visit at each place, largest first.
 

@@ -160,11 +160,11 @@ def meal_first_swipe(spark: SparkSession, tables_dir: str, cfg: ReportConfig = D
 
 
 def meal_amounts(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return meals.meal_amounts(_base(spark, tables_dir, cfg).meal_measures)
+    return meals.meal_amounts(_base(spark, tables_dir, cfg).meals)
 
 
 def meal_time_bounds(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return meals.meal_time_bounds(_base(spark, tables_dir, cfg).meal_measures)
+    return meals.meal_time_bounds(_base(spark, tables_dir, cfg).meals)
 
 
 def meal_summary(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -172,27 +172,27 @@ def meal_summary(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAU
 
 
 def meal_totals(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return meals.meal_totals(_base(spark, tables_dir, cfg).meal_measures, cfg)
+    return meals.meal_totals(_base(spark, tables_dir, cfg).meals, cfg)
 
 
 def meal_counts(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return meals.meal_counts(_base(spark, tables_dir, cfg).meal_measures, cfg)
+    return meals.meal_counts(_base(spark, tables_dir, cfg).meals, cfg)
 
 
 def meal_avg(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return meals.meal_avg(_base(spark, tables_dir, cfg).meal_measures, cfg)
+    return meals.meal_avg(_base(spark, tables_dir, cfg).meals, cfg)
 
 
 def meal_time_profile(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return meals.meal_time_profile(_base(spark, tables_dir, cfg).meal_measures, cfg)
+    return meals.meal_time_profile(_base(spark, tables_dir, cfg).meals, cfg)
 
 
 def observation_span(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return meals.observation_span(_base(spark, tables_dir, cfg).meal_measures)
+    return meals.observation_span(_base(spark, tables_dir, cfg).meals)
 
 
 def meal_attendance(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return meals.meal_attendance(_base(spark, tables_dir, cfg).meal_measures, cfg)
+    return meals.meal_attendance(_base(spark, tables_dir, cfg).meals, cfg)
 
 
 # ---- yearly records --------------------------------------------------------
@@ -268,7 +268,7 @@ def location_meal_load(spark: SparkSession, tables_dir: str, cfg: ReportConfig =
 
 def meal_attendance_by_campus(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     b = _base(spark, tables_dir, cfg)
-    return fleet.meal_attendance_by_campus(meals.meal_attendance(b.meal_measures, b.cfg), b.accounts)
+    return fleet.meal_attendance_by_campus(meals.meal_attendance(b.meals, b.cfg), b.accounts)
 
 
 def meal_avg_by_holder_type(spark: SparkSession, tables_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

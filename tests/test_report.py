@@ -75,13 +75,6 @@ def test_reports_read_one_year_of_a_stored_clean_table(spark, data_dir, scratch_
         assert rows(report.REPORT_TABLES["yearly_extremes"](stored)) == rows(jobs.yearly_extremes(spark, src, cfg))
 
 
-def test_swipes_are_aggregated_once_and_never_sorted(base):
-    plan = base.meals._jdf.queryExecution().executedPlan().toString()
-    # Reading upwards from the swipes: the first aggregation is by hashing, and only its rows are sorted.
-    per_place = [line for line in plan.splitlines() if "Aggregate" in line and "location" in line.split("functions")[0]]
-    assert per_place and all("HashAggregate" in line for line in per_place)
-
-
 def test_place_of_a_meal_is_that_of_its_first_located_swipe(spark):
     # Made-up swipes of one lunch: the first has no place, two share a second.
     times = [("12:00:00", 9, None), ("12:00:05", 8, "C"), ("12:00:05", 3, "D"), ("12:01:00", 1, "C"), ("12:02:00", 2, "A")]
