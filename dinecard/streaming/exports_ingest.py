@@ -10,8 +10,8 @@ listed files (with their bytes) and
    be chosen later, because every better file it lost to stays) into ``records/``,
 4. adds the batch's unreadable files to ``rejects/``,
 5. rewrites, whole, the hash buckets of the transaction table (``table/``) that
-   hold an account whose choice changed, from ``records/`` and ``choice/``;
-   buckets of other accounts are untouched,
+   hold an account whose choice changed, from the same buckets of ``records/`` and
+   from ``choice/``; buckets of other accounts are neither read nor written,
 6. marks the batch as finished (``done/``).
 
 Everything batch *n* writes sits under ``batch_id=n`` (or is a full rewrite of a
@@ -55,7 +55,10 @@ class IncrementalExportIngest:
         return None if df is None else df.where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.out}/{name}/batch_id={batch_id}")
+        writer = df.write.mode("overwrite")
+        if "bucket" in df.columns:
+            writer = writer.partitionBy("bucket")
+        writer.parquet(f"{self.out}/{name}/batch_id={batch_id}")
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("account_id"), F.lit(self.buckets)).cast("int")
@@ -95,7 +98,8 @@ class IncrementalExportIngest:
             # The newly chosen files are among the fresh ones: decode the fresh files once for both.
             grid = exports.stored_grid(fresh)
             new_chosen = fresh.join(changed.select("export_id"), "export_id", "left_semi")
-            self._write(exports.file_transactions(new_chosen, cfg, grid), "records", batch_id)
+            records = exports.file_transactions(new_chosen, cfg, grid).withColumn("bucket", self._bucket())
+            self._write(records.repartition("bucket"), "records", batch_id)
             self._write(exports.export_rejects(fresh, cfg, grid), "rejects", batch_id)
 
             self._rebuild_buckets(changed.select("account_id"), batch_id)
@@ -105,12 +109,15 @@ class IncrementalExportIngest:
             fresh.unpersist()
 
     def _rebuild_buckets(self, changed_accounts: DataFrame, batch_id: int) -> None:
-        buckets = changed_accounts.select(self._bucket().alias("bucket")).distinct()
+        # At most ``self.buckets`` numbers; as literals they keep Spark from reading the other buckets' records.
+        buckets = sorted(r[0] for r in changed_accounts.select(self._bucket().alias("bucket")).distinct().collect())
+        written = self._read("records")
+        if not buckets or written is None:
+            return
         choice = self._read("choice").where(F.col("batch_id") <= batch_id)
-        current = self._current_choice(choice).withColumn("bucket", self._bucket())
-        current = current.join(buckets, "bucket", "left_semi")
-        records = self._read("records").where(F.col("batch_id") <= batch_id).drop("batch_id")
-        rows = records.join(current, ["account_id", "export_id"], "left_semi").withColumn("bucket", self._bucket())
+        current = self._current_choice(choice.where(self._bucket().isin(buckets)))
+        records = written.where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id)).drop("batch_id")
+        rows = records.join(current, ["account_id", "export_id"], "left_semi")
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -118,8 +125,8 @@ class IncrementalExportIngest:
             .parquet(f"{self.out}/table")
         )
         # Overwriting by partition leaves buckets alone that have no rows any more.
-        emptied = buckets.join(rows.select("bucket").distinct(), "bucket", "left_anti").collect()
-        for (bucket,) in emptied:
+        filled = {r[0] for r in rows.select("bucket").distinct().collect()}
+        for bucket in set(buckets) - filled:
             rows.drop("bucket").limit(0).write.mode("overwrite").parquet(f"{self.out}/table/bucket={bucket}")
 
     def transactions(self) -> DataFrame:

@@ -15,6 +15,10 @@ Structured Streaming query reads the folder and hands every micro-batch to
    new meals, each under a folder named by the batch id; meals already recorded
    are found the same way, in the partitions of the batch's meal months.
 
+The folders of keys and meals that a batch looks up are merged, 32 at a time, and the
+merged ones again, so the number of files that a batch lists grows with the
+logarithm of the number of batches.
+
 Every write of batch *n* replaces only batch *n*'s folders and every read looks
 only at batches before *n*, so a batch that is replayed after a failure or a
 restart leaves the same tables: the stream's checkpoint records which batches
@@ -27,7 +31,8 @@ deltas, and meal counts count the recorded meals.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +42,8 @@ from dinecard.operators import cleaning, meals, spending
 from dinecard.operators.shaping import ACCOUNT, rank_by_measure, sum0
 from dinecard.sources.tables import LEDGER_CONTENT_COLUMNS, LEDGER_SCHEMA
 
+# Folders of earlier batches that are merged into one.
+MERGED = 32
 
 
 def month_of(date: F.Column) -> F.Column:
@@ -69,6 +76,12 @@ class LedgerStream:
     A micro-batch takes ``files_per_trigger`` files, or all that have landed if it is None.
     """
 
+    # Tables that each batch looks up earlier batches in: their columns, and the month that they are stored by.
+    lookup_tables = {
+        "keys": ("digest string, txn_month int", "txn_month"),
+        "meals": ("account_id long, meal_date date, meal string, meal_month int", "meal_month"),
+    }
+
     def __init__(
         self,
         spark: SparkSession,
@@ -103,14 +116,49 @@ class LedgerStream:
 
     # ---- one micro-batch -------------------------------------------------
 
+    def _folder(self, name: str, first: int, batches: int) -> str:
+        """Where a table has what ``batches`` batches from ``first`` on wrote."""
+        return f"{self.out}/{name}/batch_id={first}" if batches == 1 else f"{self.out}/{name}_merged/{first}-{first + batches - 1}"
+
+    def _folder(self, name: str, first: int, batches: int) -> str:
+        """Where a table has what ``batches`` batches from ``first`` on wrote."""
+        return f"{self.out}/{name}/batch_id={first}" if batches == 1 else f"{self.out}/{name}_merged/{first}-{first + batches - 1}"
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        schema, _ = self.lookup_tables[name]
+        # Each folder is partitioned by month on its own, so it is a table of its own to Spark.
+        return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(folder) for folder in folders])
+
     def _earlier(self, name: str, batch_id: int) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(f"{self.out}/{name}")
-        except AnalysisException as exc:
-            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None  # nothing written yet: no earlier batches
-            raise
-        return df.where(F.col("batch_id") < batch_id)
+        """What all batches before ``batch_id`` wrote to a lookup table; None before the first.
+
+        Merged folders stand for their batches, so at most MERGED - 1 folders of each
+        size are read, however many batches there were.
+        """
+        folders, first, size = [], 0, 1
+        while size * MERGED <= batch_id:
+            size *= MERGED
+        while first < batch_id:
+            while first + size > batch_id:
+                size //= MERGED
+            folders.append(self._folder(name, first, size))
+            first += size
+        return self._read(name, folders) if folders else None
+
+    def _merge(self, batch_id: int) -> None:
+        """Merge the last MERGED folders of each lookup table into one when they are complete, then merged ones likewise.
+
+        This is the first step of a batch, and nothing reads a merged folder before it
+        ends.  If it is stopped, the batch is run again and replaces what was written.
+        """
+        size = MERGED
+        while batch_id and batch_id % size == 0:
+            part = size // MERGED
+            for name, (_, month) in self.lookup_tables.items():
+                rows = self._read(name, [self._folder(name, i, part) for i in range(batch_id - size, batch_id, part)])
+                merged = rows.hint("rebalance", F.col(month)).write.mode("overwrite").partitionBy(month)
+                merged.parquet(self._folder(name, batch_id - size, size))
+            size *= MERGED
 
     def _write(self, df: DataFrame, name: str, batch_id: int, partition_by: str | None = None) -> None:
         if partition_by:
@@ -122,6 +170,7 @@ class LedgerStream:
         writer.parquet(f"{self.out}/{name}/batch_id={batch_id}")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._merge(batch_id)
         cfg = self.cfg
         judged = cleaning.judge_rows(batch, cfg)
         usable = judged.where(F.col("parsed_time").isNotNull() & ~F.col("excluded"))

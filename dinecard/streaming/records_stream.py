@@ -63,6 +63,15 @@ class RecordStream(LedgerStream):
     replayed replaces its own folders and reads only those of earlier ones.
     """
 
+    lookup_tables = {
+        "keys": LedgerStream.lookup_tables["keys"],
+        "meal_parts": (
+            "account_id long, meal_date date, meal string, first_time timestamp_ntz, "
+            "located struct<txn_time: timestamp_ntz, txn_id: long, location: string>, total_amount decimal(28,2), meal_month int",
+            "meal_month",
+        ),
+    }
+
     def _write_reports(self, new_clean: DataFrame, batch_id: int) -> None:
         spend = cleaning.filter_spending(cleaning.filter_year(new_clean, self.cfg.year), self.cfg)
         parts = meal_parts(meals.assign_meal_period(spend, self.cfg)).withColumn("meal_month", month_of(F.col("meal_date")))
@@ -93,9 +102,9 @@ class RecordStream(LedgerStream):
 
     def latest_records(self, before: int = 1 << 62) -> DataFrame | None:
         """Each account's records after the last batch below ``before`` that touched it; None before the first."""
-        written = self._earlier("records", before)
-        if written is None:
+        if before == 0:
             return None
+        written = self.spark.read.parquet(f"{self.out}/records").where(F.col("batch_id") < before)
         last = F.max_by(F.struct(*extremes.RECORD_ITEMS), "batch_id").alias("last")
         return written.groupBy(ACCOUNT).agg(last).select(ACCOUNT, "last.*")
 

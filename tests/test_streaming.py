@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from dinecard.operators import cleaning, meals, spending
 from dinecard.sources import exports
+from dinecard.streaming import ledger_stream
 from dinecard.streaming.exports_ingest import IncrementalExportIngest
 from dinecard.streaming.ledger_stream import LedgerStream
 from ledger_rows import ledger
@@ -99,3 +102,48 @@ def test_a_batch_stopped_after_any_write_is_taken_up_again(spark, scratch_dir, m
             ingest.process(files)
     ingest.process(files)
     assert rows(ingest.transactions()) == rows(exports.ingest_exports(files))
+
+
+def test_many_batches_are_looked_up_in_few_folders(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ledger_stream, "MERGED", 2)
+    raw = ledger(spark)
+    parts = [raw.where(F.col("row_id") % 7 == i) for i in (3, 0, 6, 1, 5, 2, 4)]
+    stream, read = LedgerStream(spark, f"{scratch_dir}/unused", f"{scratch_dir}/out"), []
+    lookup = stream._read
+    monkeypatch.setattr(stream, "_read", lambda name, folders: read.append(len(folders)) or lookup(name, folders))
+    for i, part in enumerate(parts):
+        if i == 4:  # stopped after merging, then run again
+            stream._merge(i)
+        stream.process_batch(part, i)
+    assert max(read) <= 3  # one folder each of 4, 2 and 1 batches
+    merged = functools.reduce(lambda a, b: a.unionByName(b), parts)
+    clean = cleaning.clean_ledger(merged)
+    got = stream.clean_table()
+    assert got.count() == clean.count()
+    spend = cleaning.filter_spending(cleaning.filter_year(clean))
+    assert rows(stream.location_totals()) == rows(spending.location_totals(spend))
+    assert rows(stream.meal_counts()) == rows(meals.meal_counts(meals.meals(meals.assign_meal_period(spend))))
+
+
+def test_a_batch_of_exports_reads_only_the_buckets_it_rewrites(spark, scratch_dir, monkeypatch):
+    schema = "export_id long, account_id long, path string, modified_at timestamp_ntz, content binary"
+    files = spark.createDataFrame(FILES, schema).withColumn("size_bytes", F.length("content").cast("long"))
+    ingest = IncrementalExportIngest(spark, f"{scratch_dir}/out", buckets=16)
+    ingest.process(files.where("export_id <> 1"))
+    before = {r[0] for r in ingest._read("records").select("bucket").distinct().collect()}
+    seen = []
+    read = ingest._read
+
+    def watched(name):
+        found = read(name)
+        if name == "records":  # the other buckets' files go missing: a read of them would fail
+            for bucket in before - {bucket_of_10}:
+                shutil.rmtree(f"{scratch_dir}/out/records/batch_id=0/bucket={bucket}")
+            seen.append(name)
+        return found
+
+    bucket_of_10 = spark.range(10, 11).select(F.pmod(F.xxhash64("id"), F.lit(16)).cast("int")).first()[0]
+    monkeypatch.setattr(ingest, "_read", watched)
+    ingest.process(files.where("export_id = 1"))
+    assert seen == ["records"] and len(before) > 1
+    assert rows(ingest.transactions()) == rows(exports.ingest_exports(files))
