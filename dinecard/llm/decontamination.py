@@ -107,7 +107,7 @@ def _finder(block: dict[bytes, list[int]]) -> Callable[[Iterator[pa.RecordBatch]
         for table in tables:
             for start, pattern in table.find(line):
                 spans.add((start, start + len(pattern) - 1))
-                items.update(block[pattern])
+                items.update(i for i in block[pattern] if i is not None)
         runs: list[tuple[int, int]] = []
         seen = word = 0
         for start, end in sorted(spans):  # bytes to word numbers, each byte counted once
@@ -159,17 +159,23 @@ def find_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """One row per document: ``key``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
 
     A word is hit when it lies in any occurrence of a benchmark window, and
-    ``item_ids`` are the items that have such a window.
+    ``item_ids`` are the items that have such a window.  An item without an id can't
+    be listed, but its words are hit like any others.
     """
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    finders = [_finder(block) for block in _blocks(benchmark, "item_id", "text", width)]
-    if len(finders) == 1:
-        found = texts.mapInArrow(finders[0], _FOUND)
+    blocks = _blocks(benchmark, "item_id", "text", width)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        found = texts.mapInArrow(_finder(first), _FOUND)
     else:
         # Ids can repeat or be NULL, so the passes are put together by a number of each row's own.
         rows = stored(texts.withColumn("row", F.monotonically_increasing_id()))
         numbered = rows.select(F.col("row").alias("key"), "text")
-        passes = reduce(DataFrame.union, [numbered.mapInArrow(finder, _FOUND) for finder in finders])
+        passes = [stored(numbered.mapInArrow(_finder(block), _FOUND)) for block in (first, second)]
+        del first, second
+        # Each pass ends before the next block of items is read, so the driver holds few at a time.
+        passes += [stored(numbered.mapInArrow(_finder(block), _FOUND)) for block in blocks]
+        passes = reduce(DataFrame.union, passes)
         found = passes.groupBy(F.col("key").alias("row")).agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("runs")).alias("runs"), F.flatten(F.collect_list("items")).alias("items")
         )

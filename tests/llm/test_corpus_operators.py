@@ -209,6 +209,17 @@ def test_archive_stores_each_payload_once_and_restores_records(spark, scratch_di
     }
     whole = {r.page_id: bytes(r.record) for r in web_archive.warc_records(records).collect()}
     assert whole[8].startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and whole[8].endswith(b"\r\n\r\nWARC/1.1\r\n\r\n\r\n\r\n")
+    assert b"\r\nWARC-Date: 2" in whole[8] and b"WARC-Profile: http" in whole[5] and b"WARC-Profile" not in whole[8]
+
+
+def test_records_of_a_damaged_payload_are_marked_and_not_lost(spark, scratch_dir):
+    pages = [(1, "http://a", "good"), (2, "http://b", "bad"), (3, "http://c", "bad"), (4, "http://d", "lost")]
+    web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch_dir}/whole")
+    spark.read.parquet(f"{scratch_dir}/whole/headers").write.parquet(f"{scratch_dir}/hurt/headers")
+    payloads = spark.read.parquet(f"{scratch_dir}/whole/payloads").where("page_id <> 4")
+    payloads.selectExpr("page_id", "if(page_id = 2, cast('bat' as binary), payload) payload").write.parquet(f"{scratch_dir}/hurt/payloads")
+    got = {r.page_id: (r.damaged, r.payload_bytes) for r in web_archive.read_records(spark, f"{scratch_dir}/hurt").collect()}
+    assert got == {1: (False, 4), 2: (True, None), 3: (True, None), 4: (True, None)}
 
 
 def test_toxicity_on_held_out_documents(spark, data_dir):

@@ -118,3 +118,13 @@ def test_rows_that_share_an_id_keep_their_own_passages(spark, monkeypatch):
         assert sorted((r.doc_id or 0, r.n_words, r.item_ids) for r in got) == sorted(
             [(1, len(words(first, PLAIN_WORD)), [1]), (1, len(words(second, PLAIN_WORD)), [2]), (0, len(words(first, PLAIN_WORD)), [1]), (0, 1, [])]
         )
+
+
+def test_benchmark_items_without_an_id_still_hit_words(spark, monkeypatch):
+    passage = " ".join(f"w{i}" for i in range(13))
+    docs = spark.createDataFrame([(1, f"a {passage} b"), (2, "nothing here")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, passage), (7, passage), (None, None), (8, "rare")], "item_id long, text string")
+    for size in (decontamination.BLOCK_BYTES, 1):
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
+        got = {r.doc_id: (r.n_hit, list(r.item_ids)) for r in decontamination.find_items(docs, benchmark).collect()}
+        assert got == {1: (13, [7]), 2: (0, [])}
