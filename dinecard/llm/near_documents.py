@@ -211,10 +211,10 @@ def linked_partners(shingles: Shingler, percent: int) -> Callable[[Iterator[pa.R
     return run
 
 
-def _groups(classes: DataFrame, texts: DataFrame, shingles: Shingler, percent: int, band: int = BAND) -> DataFrame:
+def _groups(classes: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
     """Groups (``node``, ``component``) of sketched ``classes``, confirmed on their ``texts``."""
-    width = 2 * band
-    places = F.sequence(F.lit(0), F.lit(REGISTERS // band - 1))
+    width = 2 * BAND
+    places = F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1))
     keys = F.transform(places, lambda i: F.xxhash64(i, F.substring("sketch", i * width + 1, F.lit(width))))
     members = stored(shared_bands(classes.select("id", F.explode(keys).alias("band"))))
     # Only these few texts and sketches take part in what follows.
@@ -239,15 +239,6 @@ def _groups(classes: DataFrame, texts: DataFrame, shingles: Shingler, percent: i
     return connect(members, sketches.select("id", "n_shingles"), confirm, compare)
 
 
-def linked_texts(texts: DataFrame, shingles: Shingler, percent: int, band: int = BAND) -> DataFrame:
-    """Groups (``node``, ``component``) among stored ``texts`` (``id``, ``text``); texts without a link are left out.
-
-    Wider bands (``band`` registers) propose fewer pairs of unrelated texts, for shingles that many texts share.
-    """
-    sketches = stored(texts.mapInArrow(_sketcher(shingles), SKETCH_SCHEMA).where("n_shingles > 0"))
-    return _groups(sketches, texts, shingles, percent, band)
-
-
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
