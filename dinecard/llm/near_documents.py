@@ -20,6 +20,7 @@ same document.  Other columns are ignored, or kept by :func:`keep_one`.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -142,24 +143,44 @@ def _near(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
+def common(a: np.ndarray, b: np.ndarray) -> int:
+    """How many members two sorted sets share."""
+    if not len(a) or not len(b):
+        return 0
+    return np.count_nonzero(a.take(np.searchsorted(a, b), mode="clip") == b)
+
+
 class _Outsiders:
-    """Shingle sets of a block's outsiders, which a further set is compared with all at once."""
+    """Shingle sets of a block's outsiders, which a further set is compared with all at once.
+
+    They are held by size, since sets of too different sizes can't be linked.
+    """
 
     def __init__(self, ids: list[int], groups: list[int], sets: list[np.ndarray]) -> None:
-        self.ids, self.groups = np.array(ids), np.array(groups)
-        self.sizes = np.array([len(s) for s in sets])
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.known, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
+        order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+        self.ids, self.groups = np.array(ids)[order], np.array(groups)[order]
+        self.sizes = np.array([len(sets[i]) for i in order])
+        self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
+        self.known, self.codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
         self.marks = np.zeros(len(self.known), np.uint8)
+        self.sorted_sizes = self.sizes.tolist()
 
     def linked(self, other: np.ndarray, group: int, percent: int) -> np.ndarray:
         """Ids of those in other groups with 100 * |both| >= percent * |either|."""
-        at = np.minimum(np.searchsorted(self.known, other), len(self.known) - 1)
-        at = at[self.known[at] == other]
+        low = bisect_left(self.sorted_sizes, max(percent * len(other), 1), key=lambda size: 100 * size)
+        high = bisect_right(self.sorted_sizes, 100 * len(other), key=lambda size: percent * size)
+        if low >= high:
+            return self.ids[:0]
+        at = np.searchsorted(self.known, other)
+        at = at[self.known.take(at, mode="clip") == other]
+        if 100 * len(at) < percent * len(other):
+            return self.ids[:0]
         self.marks[at] = 1
-        both = np.add.reduceat(self.marks[self.codes], self.starts, dtype=np.int64)
+        start, end = self.starts[low], self.starts[high]
+        both = np.add.reduceat(self.marks[self.codes[start:end]], self.starts[low:high] - start, dtype=np.int64)
         self.marks[at] = 0
-        return self.ids[(100 * both >= percent * (self.sizes + len(other) - both)) & (self.groups != group)]
+        linked = 100 * both >= percent * (self.sizes[low:high] + len(other) - both)
+        return self.ids[low:high][linked & (self.groups[low:high] != group)]
 
 
 def linked_outsiders(shingles: Shingler, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -201,7 +222,9 @@ def linked_partners(shingles: Shingler, percent: int) -> Callable[[Iterator[pa.R
                     if not partner[i]:
                         own = other
                         continue
-                    both = len(np.intersect1d(own, other, assume_unique=True))
+                    if 100 * min(len(own), len(other)) < percent * max(len(own), len(other)):
+                        continue
+                    both = common(own, other)
                     if both and 100 * both >= percent * (len(own) + len(other) - both):
                         found.append((ids[i], centres[i]))
             yield pa.RecordBatch.from_arrays(

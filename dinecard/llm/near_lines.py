@@ -65,13 +65,25 @@ def run_hashes(characters: np.ndarray, width: int) -> np.ndarray:
 
 def line_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     """Each line's distinct runs, sorted, given the lines' UTF-8 bytes and offsets."""
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-        yield np.unique(run_hashes(characters_of(data[start:end].tobytes().decode()), WIDTH))
-
-
-def characters_of(text: str) -> np.ndarray:
-    """The text in lower case as code points."""
-    return np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
+    # All lines are hashed at once, each ended by a line break, which no line contains.
+    characters = np.frombuffer(np.insert(data, offsets[1:], 10).tobytes().decode().lower().encode("utf-32-le"), np.uint32)
+    ends = np.flatnonzero(characters == 10)
+    line, places = run_places(np.concatenate([[0], ends[:-1] + 1]), ends, WIDTH)
+    runs = run_hashes(characters, WIDTH)[places]
+    edges = np.searchsorted(line, np.arange(len(ends) + 1))
+    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        runs[start:end].sort()
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
+    edges, runs = np.concatenate([[0], np.cumsum(new)])[edges].tolist(), runs[new]
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        yield runs[start:end]
+
+
+def run_places(starts: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The line and the first character of every run of ``width`` characters inside a line."""
+    whole = np.maximum(ends - starts - width + 1, 0)
+    return np.repeat(np.arange(len(starts)), whole), np.arange(whole.sum()) + np.repeat(starts - np.cumsum(whole) + whole, whole)
 
 
 def band_keys(characters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -81,9 +93,7 @@ def band_keys(characters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     register without a run takes the value of the next one that has any, moved by the distance.
     """
     hashes, size = run_hashes(characters, SKETCHED), BANDS * REGISTERS
-    whole = np.maximum(ends - starts - SKETCHED + 1, 0)
-    line = np.repeat(np.arange(len(starts)), whole)
-    places = np.arange(whole.sum()) + np.repeat(starts - np.cumsum(whole) + whole, whole)
+    line, places = run_places(starts, ends, SKETCHED)
     found = hashes[places]
     smallest = np.full(len(starts) * size, _EMPTY)
     np.minimum.at(smallest, line * size + ((found >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64), mix(found))

@@ -282,3 +282,13 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, data_dir):
         sizes.append(docs.count())
     assert sizes[0] > sizes[1] > sizes[2] >= sizes[3] > 0
     assert corpus_pipeline.STAGES[-1][1](spark, docs, tables).count() == sizes[-1]
+
+
+def test_outsiders_of_any_size_are_linked_as_by_comparing_sets():
+    rng = random.Random(5)
+    sets = [np.array(sorted(rng.sample(range(30), n)), np.uint64) for n in (0, 1, 9, 10, 11, 24, 25, 26, 29, 30, 0)]
+    held = near_documents._Outsiders(list(range(len(sets))), [i % 3 for i in range(len(sets))], sets)
+    for other in sets[1:-1]:
+        mine = set(other.tolist())
+        close = {i for i, s in enumerate(sets) if len(s) and i % 3 != 1 and 5 * len(mine & set(s.tolist())) >= 4 * len(mine | set(s.tolist()))}
+        assert set(held.linked(other, 1, 80).tolist()) == close
