@@ -4,8 +4,9 @@ Ledger rows arrive as Parquet files in a landing folder, in load order.  A
 Structured Streaming query reads the folder and hands every micro-batch to
 :meth:`LedgerStream.process_batch`, which
 
-1. parses and filters the rows (as :func:`dinecard.operators.cleaning.clean_ledger`),
-2. merges copies inside the batch (earliest-loaded copy wins, ties to the smaller row_id),
+1. parses the rows (as :func:`dinecard.operators.cleaning.clean_ledger`),
+2. merges copies inside the batch (earliest-loaded copy wins, ties to the smaller row_id)
+   and drops unusable rows,
 3. drops transactions already kept by an earlier batch, by an anti-join on a
    content digest against the keys of earlier batches.  A copy carries the same
    transaction time as the first landing, so the keys are stored partitioned by
@@ -173,9 +174,10 @@ class LedgerStream:
         self._merge(batch_id)
         cfg = self.cfg
         judged = cleaning.judge_rows(batch, cfg)
-        usable = judged.where(F.col("parsed_time").isNotNull() & ~F.col("excluded"))
+        # Rows are dropped after the merge: a filter before it would parse each row's time again for every use of it.
         merged = (
-            cleaning.merge_copies(usable)
+            cleaning.merge_copies(judged)
+            .where(F.col("parsed_time").isNotNull() & ~F.col("excluded"))
             .withColumn("digest", content_digest())
             .withColumn("txn_month", month_of(F.to_date("parsed_time")))
             .persist()
