@@ -73,3 +73,17 @@ def test_rerun_with_other_settings_replaces_the_tables(spark, landing, scratch_d
     assert {k[0] for k in got} == {1, 2}
     assert got[2, "yearly_total", None, None, None, "total_amount"] == 3
     assert {r.account_id for r in spark.read.parquet(f"{scratch_dir}/out/yearly_total").collect()} == {1, 2}
+
+
+def test_the_statement_folder_is_listed_once_for_all_formats(spark, scratch_dir, monkeypatch):
+    from pyspark.sql import DataFrameReader
+
+    os.makedirs(f"{scratch_dir}/7")
+    for name in ("a.csv", "b.CSV", "c.txt"):  # made-up statements
+        with open(f"{scratch_dir}/7/{name}", "w") as file:
+            file.write("one,two\n")
+    loads, load = [], DataFrameReader.load
+    monkeypatch.setattr(DataFrameReader, "load", lambda self, *a, **b: loads.append(a) or load(self, *a, **b))
+    grid = folder.read_statements(spark, scratch_dir)
+    assert [(r["cells"], r["format"]) for r in grid.collect()] == [(["one", "two"], "csv")] * 2
+    assert len(loads) == 1

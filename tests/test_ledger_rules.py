@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from dinecard.operators import cleaning, extremes, meals, places, spending
 from dinecard.plans.report_base import ReportBase
@@ -128,3 +129,14 @@ def test_results_do_not_depend_on_partitioning(spark, base):
     a = sorted(map(tuple, meals.meal_time_profile(base.meals).collect()))
     b = sorted(map(tuple, meals.meal_time_profile(shuffled.meals).collect()))
     assert a == b
+
+
+def test_a_filter_on_a_parsed_time_reads_the_text_once_more_and_not_once_for_each_part(spark):
+    from dinecard.functions.parsing import parse_txn_time
+
+    texts = ["2025/3/1T8:05", " 2025-12-31 23:59:59\n", "2025-3-1", "2025-02-30", "2025-03-01 24:00", "2025-03-01 8:60", "2025-03-01 08:05:09.5", "12025-03-01"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(1)
+    parsed = rows.select("text", parse_txn_time(F.col("text")).alias("time")).where("time is not null")
+    assert [str(r["time"]) for r in parsed.collect()] == ["2025-03-01 08:05:00", "2025-12-31 23:59:59", "2025-03-01 00:00:00"]
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") <= 2 and "regexp_extract_all" not in plan
