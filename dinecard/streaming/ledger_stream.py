@@ -179,7 +179,8 @@ class LedgerStream:
             cleaning.merge_copies(judged)
             .where(F.col("parsed_time").isNotNull() & ~F.col("excluded"))
             .withColumn("digest", content_digest())
-            .withColumn("txn_month", month_of(F.to_date("parsed_time")))
+            # The digest stands for the raw text from here on: it need not be kept or shuffled with every row.
+            .select("digest", month_of(F.to_date("parsed_time")).alias("txn_month"), "account_id", "txn_id", "parsed_time", "event", "location", "parsed_amount")
             .persist()
         )
         tx = merged

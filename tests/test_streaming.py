@@ -147,3 +147,20 @@ def test_a_batch_of_exports_reads_only_the_buckets_it_rewrites(spark, scratch_di
     ingest.process(files.where("export_id = 1"))
     assert seen == ["records"] and len(before) > 1
     assert rows(ingest.transactions()) == rows(exports.ingest_exports(files))
+
+
+def test_a_batch_keeps_no_raw_text_that_its_tables_do_not_use(spark, scratch_dir, monkeypatch):
+    stream, kept = LedgerStream(spark, f"{scratch_dir}/unused", f"{scratch_dir}/out"), []
+    write = stream._write
+
+    def watched(df, name, batch_id, **options):
+        plan = df._jdf.queryExecution().withCachedData().toString()
+        kept.extend(line for line in plan.splitlines() if "InMemoryRelation" in line)
+        write(df, name, batch_id, **options)
+
+    monkeypatch.setattr(stream, "_write", watched)
+    raw = ledger(spark)
+    stream.process_batch(raw.where("row_id < 10"), 0)
+    stream.process_batch(raw.where("row_id >= 2"), 1)
+    assert kept and not any(column in line for line in kept for column in ("balance", "terminal_no", "serial_no"))
+    assert stream.clean_table().count() == cleaning.clean_ledger(raw).count()
