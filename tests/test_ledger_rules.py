@@ -62,6 +62,16 @@ def test_share_merging_keeps_exactly_three_percent(base):
     assert five[("other", True)]["rank"] == 2
 
 
+def test_small_places_are_merged_without_grouping_again(spark):
+    # Each further grouping would hold all places of a task in memory once more.
+    totals = spark.createDataFrame([(1, p, a) for p, a in [("A", 98), ("B", 1), ("C", 1)]], "account_id long, location string, total_amount long")
+    totals = totals.withColumn("total_amount", F.col("total_amount").cast(spending.TOTAL_TYPE))
+    shares = spending.location_shares(totals)
+    assert [tuple(r) for r in shares.select("location", "total_amount", "rank").orderBy("rank").collect()] == [("A", 98, 1), ("other", 2, 2)]
+    assert "Aggregate" not in shares._jdf.queryExecution().optimizedPlan().toString()
+    assert shares._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
 def test_meal_windows_are_left_closed(base):
     swipes = by_key(base.swipes.where("account_id = 1"), "txn_id")
     assert {k: v["meal"] for k, v in swipes.items()} == {
