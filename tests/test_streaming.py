@@ -52,6 +52,13 @@ def test_replayed_batch_leaves_the_same_tables(spark, scratch_dir):
     assert stream.clean_table().where("txn_id = 2").count() == 0
 
 
+def test_small_batch_is_written_as_few_files(spark, scratch_dir):
+    # Not one file, and one task in every later step, for each partition of a shuffle.
+    stream = LedgerStream(spark, f"{scratch_dir}/unused", f"{scratch_dir}/out")
+    stream.process_batch(ledger(spark), 0)
+    assert len(stream.clean_table().inputFiles()) == 1
+
+
 def test_incremental_export_ingest_replaces_an_account_when_its_choice_changes(spark, scratch_dir):
     schema = "export_id long, account_id long, path string, modified_at timestamp_ntz, content binary"
     files = spark.createDataFrame(FILES, schema).withColumn("size_bytes", F.length("content").cast("long"))
