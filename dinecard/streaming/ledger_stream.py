@@ -208,12 +208,12 @@ class LedgerStream:
         )
         self._write(deltas, "place_deltas", batch_id)
 
-        new_meals = meals.distinct_meals(meals.assign_meal_period(spend, cfg)).withColumn(
-            "meal_month", month_of(F.col("meal_date"))
-        )
+        swipes = meals.assign_meal_period(spend, cfg)
+        month = month_of(F.col("meal_date")).alias("meal_month")
+        new_meals = meals.distinct_meals(swipes).select("*", month)
         earlier = self._earlier("meals", batch_id)
         if earlier is not None:
-            recorded = _in_batch_months(earlier, new_meals, "meal_month").select(*meals.MEAL_KEYS)
+            recorded = _in_batch_months(earlier, swipes.select(month), "meal_month").select(*meals.MEAL_KEYS)
             new_meals = new_meals.join(recorded, meals.MEAL_KEYS, "left_anti")
         self._write(new_meals, "meals", batch_id, partition_by="meal_month")
 
