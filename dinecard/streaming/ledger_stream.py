@@ -190,13 +190,16 @@ class LedgerStream:
             months = batch.select(month_of(F.to_date(parse_txn_time(F.col("txn_time")))).alias("txn_month"))
             seen = _in_batch_months(keys, months.where("txn_month is not null"), "txn_month").select("digest")
             new = new.join(seen, "digest", "left_anti")
-        # The batch is worked out once, by writing it.  Everything else reads what was written:
-        # a few files with the columns it needs, where a cached frame has as many parts as a shuffle.
+        # The batch is worked out once, by writing it.  What was written is a few files, so its
+        # cached rows have few parts, where those of a shuffle's result have as many as the shuffle.
         self._write(cleaning.typed_transactions(new, "digest"), "clean", batch_id)
-        written = self.spark.read.parquet(self._folder("clean", batch_id, 1))
-        keys = written.select("digest", month_of(F.to_date("txn_time")).alias("txn_month"))
-        self._write(keys, "keys", batch_id, partition_by="txn_month")
-        self._write_reports(written.select(*cleaning.CLEAN_COLUMNS), batch_id)
+        written = self.spark.read.parquet(self._folder("clean", batch_id, 1)).persist()
+        try:
+            keys = written.select("digest", month_of(F.to_date("txn_time")).alias("txn_month"))
+            self._write(keys, "keys", batch_id, partition_by="txn_month")
+            self._write_reports(written.select(*cleaning.CLEAN_COLUMNS), batch_id)
+        finally:
+            written.unpersist()
 
     def _write_reports(self, new_clean: DataFrame, batch_id: int) -> None:
         cfg = self.cfg
