@@ -150,3 +150,14 @@ def test_a_filter_on_a_parsed_time_reads_the_text_once_more_and_not_once_for_eac
     assert [str(r["time"]) for r in parsed.collect()] == ["2025-03-01 08:05:00", "2025-12-31 23:59:59", "2025-03-01 00:00:00"]
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") <= 2 and "regexp_extract_all" not in plan
+
+
+def plan_parts(df, capsys):
+    """The physical plan's text above and below its first shuffle."""
+    df.explain()
+    return capsys.readouterr().out.split("Exchange", 1)
+
+
+def test_rows_are_merged_after_they_are_dealt_out(spark, capsys):
+    above, below = plan_parts(cleaning.ledger_transactions(ledger(spark)), capsys)
+    assert "HashAggregate" in above and "Aggregate" not in below
