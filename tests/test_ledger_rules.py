@@ -161,3 +161,8 @@ def plan_parts(df, capsys):
 def test_rows_are_merged_after_they_are_dealt_out(spark, capsys):
     above, below = plan_parts(cleaning.ledger_transactions(ledger(spark)), capsys)
     assert "HashAggregate" in above and "Aggregate" not in below
+
+
+def test_excluded_places_are_dropped_before_the_shuffle(spark, capsys):
+    _, below = plan_parts(cleaning.clean_ledger(ledger(spark)), capsys)
+    assert "Filter" in below
