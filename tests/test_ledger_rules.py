@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dinecard.operators import cleaning, extremes, meals, places, spending
+from dinecard.plans import jobs
 from dinecard.plans.report_base import ReportBase
 from ledger_rows import ledger
 
@@ -166,3 +167,11 @@ def test_rows_are_merged_after_they_are_dealt_out(spark, capsys):
 def test_excluded_places_are_dropped_before_the_shuffle(spark, capsys):
     _, below = plan_parts(cleaning.clean_ledger(ledger(spark)), capsys)
     assert "Filter" in below
+
+
+def test_other_years_are_dropped_before_the_shuffle(spark, scratch_dir, capsys):
+    ledger(spark).write.parquet(f"{scratch_dir}/card_ledger.parquet")
+    year = jobs.filter_year(spark, scratch_dir, 2024)
+    assert [r.txn_id for r in year.collect()] == [11]
+    _, below = plan_parts(year, capsys)
+    assert "StringContains(txn_time,2024)" in below
