@@ -82,3 +82,13 @@ def test_place_of_a_meal_is_that_of_its_first_located_swipe(spark):
     swipes = swipes.selectExpr("*", "cast(time as timestamp_ntz) txn_time", "to_date(time) meal_date").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
     meal = meals.meals(swipes).first()
     assert (meal.first_location, str(meal.first_time), meal.swipe_count, str(meal.total_amount)) == ("D", "2025-03-01 12:00:00", 5, "7.50")
+
+
+def test_saved_report_works_out_shared_stages_once(spark, scratch_dir, monkeypatch, capsys):
+    ledger(spark).write.parquet(f"{scratch_dir}/card_ledger.parquet")
+    used = []
+    monkeypatch.setattr(report, "REPORT_TABLES", {"meals": lambda b: used.append(b) or b.meals})
+    report.write_report(spark, scratch_dir, f"{scratch_dir}/out")
+    for stage in ("meals", "visits", "period_stats", "place_totals"):
+        getattr(used[0], stage).explain()
+    assert "Aggregate" not in capsys.readouterr().out
