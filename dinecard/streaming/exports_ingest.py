@@ -60,6 +60,11 @@ class IncrementalExportIngest:
             writer = writer.partitionBy("bucket")
         writer.parquet(f"{self.out}/{name}/batch_id={batch_id}")
 
+    def _written(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """``df`` written as this batch's part of a table and read back."""
+        self._write(df, name, batch_id)
+        return self.spark.read.schema(df.schema).parquet(f"{self.out}/{name}/batch_id={batch_id}")
+
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("account_id"), F.lit(self.buckets)).cast("int")
 
@@ -80,33 +85,26 @@ class IncrementalExportIngest:
         batch_id = self.next_batch() if batch_id is None else batch_id
         seen = self._before("files", batch_id)
         fresh = batch if seen is None else batch.join(seen.select("export_id"), "export_id", "left_anti")
-        fresh = fresh.persist()
-        try:
-            self._write(fresh.select(*LISTING_COLUMNS), "files", batch_id)
-
-            listing = self._read("files").where(F.col("batch_id") <= batch_id).drop("batch_id")
-            touched = fresh.select("account_id").distinct()
-            chosen = exports.latest_export(listing.join(touched, "account_id", "left_semi")).select(
-                "account_id", "export_id"
-            )
-            prior = self._read("choice")
-            earlier = None if prior is None else self._current_choice(prior.where(F.col("batch_id") < batch_id))
-            changed = chosen if earlier is None else chosen.join(earlier, ["account_id", "export_id"], "left_anti")
-            changed = changed.persist()
-            self._write(changed, "choice", batch_id)
-
-            # The newly chosen files are among the fresh ones: decode the fresh files once for both.
-            grid = exports.stored_grid(fresh)
-            new_chosen = fresh.join(changed.select("export_id"), "export_id", "left_semi")
-            records = exports.file_transactions(new_chosen, cfg, grid).withColumn("bucket", self._bucket())
-            self._write(records.repartition("bucket"), "records", batch_id)
-            self._write(exports.export_rejects(fresh, cfg, grid), "rejects", batch_id)
-
-            self._rebuild_buckets(changed.select("account_id"), batch_id)
-            self._write(fresh.agg(F.count(F.lit(1)).alias("n_files")), "done", batch_id)
-            changed.unpersist()
-        finally:
-            fresh.unpersist()
+        # What a step has written is read back by the next ones; only decoding reads the files' bytes.
+        listed = self._written(fresh.select(*LISTING_COLUMNS), "files", batch_id)
+
+        listing = self._read("files").where(F.col("batch_id") <= batch_id).drop("batch_id")
+        touched = listed.select("account_id").distinct()
+        chosen = exports.latest_export(listing.join(touched, "account_id", "left_semi")).select("account_id", "export_id")
+        prior = self._read("choice")
+        earlier = None if prior is None else self._current_choice(prior.where(F.col("batch_id") < batch_id))
+        changed = chosen if earlier is None else chosen.join(earlier, ["account_id", "export_id"], "left_anti")
+        changed = self._written(changed, "choice", batch_id)
+
+        # The newly chosen files are among the fresh ones: decode the fresh files once for both.
+        grid = exports.stored_grid(fresh)
+        new_chosen = listed.join(changed.select("export_id"), "export_id", "left_semi")
+        records = exports.file_transactions(new_chosen, cfg, grid).withColumn("bucket", self._bucket())
+        self._write(records.repartition("bucket"), "records", batch_id)
+        self._write(exports.export_rejects(listed, cfg, grid), "rejects", batch_id)
+
+        self._rebuild_buckets(changed.select("account_id"), batch_id)
+        self._write(listed.agg(F.count(F.lit(1)).alias("n_files")), "done", batch_id)
 
     def _rebuild_buckets(self, changed_accounts: DataFrame, batch_id: int) -> None:
         # At most ``self.buckets`` numbers; as literals they keep Spark from reading the other buckets' records.

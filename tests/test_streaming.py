@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dinecard.operators import cleaning, meals, spending
 from dinecard.sources import exports
+from dinecard.sources.tables import EXPORTS_SCHEMA
 from dinecard.streaming import ledger_stream
 from dinecard.streaming.exports_ingest import IncrementalExportIngest
 from dinecard.streaming.ledger_stream import LedgerStream
@@ -171,3 +172,15 @@ def test_a_batch_keeps_no_raw_text_that_its_tables_do_not_use(spark, scratch_dir
     stream.process_batch(raw.where("row_id >= 2"), 1)
     assert kept and not any(column in line for line in kept for column in ("balance", "terminal_no", "serial_no"))
     assert stream.clean_table().count() == cleaning.clean_ledger(raw).count()
+
+
+def test_only_decoding_reads_the_bytes_of_exports(spark, scratch_dir, monkeypatch):
+    # A made-up statement file without records.
+    header = "交易时间,交易事件,交易地点,交易金额（元）".encode()
+    files = spark.createDataFrame([(1, 1, "a.csv", dt.datetime(2025, 1, 1), len(header), header)], EXPORTS_SCHEMA)
+    used = []
+    for name in ("file_transactions", "export_rejects"):
+        step = getattr(exports, name)
+        monkeypatch.setattr(exports, name, lambda files, *more, step=step: used.append(files.columns) or step(files, *more))
+    IncrementalExportIngest(spark, f"{scratch_dir}/out", buckets=2).process(files)
+    assert len(used) == 2 and not any("content" in columns for columns in used)
