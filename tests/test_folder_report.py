@@ -87,3 +87,17 @@ def test_the_statement_folder_is_listed_once_for_all_formats(spark, scratch_dir,
     grid = folder.read_statements(spark, scratch_dir)
     assert [(r["cells"], r["format"]) for r in grid.collect()] == [(["one", "two"], "csv")] * 2
     assert len(loads) == 1
+
+
+def test_many_files_are_listed_by_few_tasks(spark, scratch_dir):
+    for account in range(60):
+        land(scratch_dir, f"{account}/a.csv", b"x")
+    sc = spark.sparkContext
+    sc.setJobGroup("listing", "list many files")
+    found = folder.scan_files(spark, f"{scratch_dir}/*/*")
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("listing")]
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and max(tasks) <= 4 * sc.defaultParallelism < 60
+    assert found.count() == 60
